@@ -20,7 +20,7 @@ from sensorlake.operators.messages import (
     with_field_drift,
 )
 from sensorlake.session import configure
-from sensorlake.sources.tables import read_table
+from sensorlake.sources.tables import read_table, spread
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
@@ -30,12 +30,12 @@ def messages(spark: SparkSession, base: str) -> DataFrame:
 
 def parsed_messages(spark: SparkSession, base: str, keep=("msg_id",)) -> DataFrame:
     """Every message parsed, with ``keep`` columns carried along."""
-    return parse_messages(messages(spark, base).select(*keep, "value"))
+    return parse_messages(spread(messages(spark, base).select(*keep, "value")))
 
 
 def decode_payload(spark: SparkSession, base: str) -> DataFrame:
     """Payload bytes as text, untouched."""
-    return decode_messages(messages(spark, base).select("msg_id", "value"))
+    return decode_messages(spread(messages(spark, base).select("msg_id", "value")))
 
 
 def parse_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -60,7 +60,7 @@ def validity_gate(spark: SparkSession, base: str) -> DataFrame:
 
 def field_drift(spark: SparkSession, base: str) -> DataFrame:
     """Contract keys each payload lacks and unexpected keys it carries."""
-    staged = with_field_drift(decode_messages(messages(spark, base).select("msg_id", "value")))
+    staged = with_field_drift(decode_messages(spread(messages(spark, base).select("msg_id", "value"))))
     return staged.select("msg_id", "missing", "extra")
 
 
@@ -80,7 +80,7 @@ def unit_check(spark: SparkSession, base: str) -> DataFrame:
 
 def contract_errors(spark: SparkSession, base: str) -> DataFrame:
     """Producer-contract failures of each raw payload, in rule order."""
-    staged = with_contract_errors(decode_messages(messages(spark, base).select("msg_id", "value")))
+    staged = with_contract_errors(decode_messages(spread(messages(spark, base).select("msg_id", "value"))))
     return staged.select("msg_id", F.col("contract_errors").alias("errors"))
 
 

@@ -19,6 +19,7 @@ from sensorlake.operators.messages import accepted_readings
 from sensorlake.operators.quantiles import nearest_rank
 from sensorlake.operators.sequences import fill_forward, time_bucket, with_previous
 from sensorlake.plans.messages import messages
+from sensorlake.sources.tables import spread
 
 # Bucket length for per-device ordered windows.
 ORDER_BUCKET_SECONDS = 3600
@@ -26,7 +27,7 @@ ORDER_BUCKET_SECONDS = 3600
 
 def readings(spark: SparkSession, base: str, keep=("msg_id", "kafka_ts")) -> DataFrame:
     """Accepted readings of the landed topic, with ``keep`` message columns."""
-    return accepted_readings(messages(spark, base), keep)
+    return accepted_readings(spread(messages(spark, base).select(*keep, "value")), keep)
 
 
 def finite(value: Column | str) -> Column:
