@@ -64,16 +64,22 @@ def event_date(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
-def strict_object(raw_json: Column | str) -> Column:
-    """The payload as a map of key to JSON value when it is exactly one object.
+def wrapped_payload(raw_json: Column | str) -> Column:
+    """The payload text inside ``[`` ... ``]``, parsed strictly as a variant.
 
-    The text must be one valid JSON object: double quotes, no NaN, no key
-    twice and nothing but white space after it.  Anything else gives null.
-    Wrapping the text in brackets makes the parser reject most trailing text,
-    and the closing-brace test rejects the rest.
+    Strict parsing refuses single quotes, bare NaN and repeated keys.  The
+    brackets make most text after the first value a syntax error.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), _col(raw_json), F.lit("]")))
+
+
+def object_of_wrapped(raw_json: Column | str, wrapped: Column | str) -> Column:
+    """The key map of a payload whose wrapped parse holds exactly one object.
+
+    The closing-brace test rejects text after the object that the bracket
+    wrapping lets through (such as a stray ``]``).
     """
-    raw = _col(raw_json)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    raw, wrapped = _col(raw_json), _col(wrapped)
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     return F.when(
         raw.rlike(r"\}\s*\z") & single,
@@ -81,6 +87,15 @@ def strict_object(raw_json: Column | str) -> Column:
     )
 
 
+def strict_object(raw_json: Column | str) -> Column:
+    """The payload as a map of key to JSON value when it is exactly one object.
+
+    The text must be one valid JSON object: double quotes, no NaN, no key
+    twice and nothing but white space after it.  Anything else gives null.
+    """
+    return object_of_wrapped(raw_json, wrapped_payload(raw_json))
+
+
 def json_type(v: Column) -> Column:
     """Name of the JSON type of a variant: STRING, BIGINT, OBJECT<...>, VOID, ..."""
     return F.schema_of_variant(v)

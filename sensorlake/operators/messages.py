@@ -28,8 +28,9 @@ from sensorlake.functions.parsing import (
     event_date,
     event_time,
     json_number,
+    object_of_wrapped,
     parse_payload,
-    strict_object,
+    wrapped_payload,
 )
 
 RULES = ("gate", "record_rules", "contract")
@@ -70,15 +71,29 @@ def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
     return parse_text(decode_messages(df, value))
 
 
+def pinned(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed exactly once per row.
+
+    The optimizer may copy a projected expression into every later filter or
+    projection that refers to it; for a JSON parse that would multiply the
+    cost.  Values produced by a generator are never copied, so the
+    expressions are wrapped in a one-row ``inline``.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def with_payload_object(df: DataFrame, raw_json: str = "raw_json") -> DataFrame:
     """Add ``payload_object``: the payload as a key map when it is one JSON object."""
-    return df.withColumn("payload_object", strict_object(raw_json))
+    staged = pinned(df, __wrapped=wrapped_payload(raw_json))
+    obj = object_of_wrapped(raw_json, "__wrapped")
+    return pinned(staged, payload_object=obj).drop("__wrapped")
 
 
 def with_contract_errors(df: DataFrame, raw_json: str = "raw_json") -> DataFrame:
     """Add ``contract_errors`` computed from the raw payload text."""
     staged = df if "payload_object" in df.columns else with_payload_object(df, raw_json)
-    return staged.withColumn("contract_errors", contract_errors_of(F.col("payload_object")))
+    return pinned(staged, contract_errors=contract_errors_of(F.col("payload_object")))
 
 
 def with_field_drift(df: DataFrame, raw_json: str = "raw_json") -> DataFrame:
@@ -93,33 +108,33 @@ def with_record_errors(df: DataFrame) -> DataFrame:
     return df.withColumn("record_errors", record_errors())
 
 
-def acceptance(rule: str = "gate") -> Column:
-    """Routing predicate over parsed messages for one of the three rules.
+def with_acceptance(df: DataFrame, rule: str = "gate", name: str = "accepted") -> DataFrame:
+    """Add a never-null boolean routing column for one of the three rules.
 
     ``gate`` is what the ingestion stores; ``record_rules`` and ``contract``
-    are the stricter variants.  The contract rule expects ``raw_json``.
+    are the stricter variants.  The contract rule reads ``raw_json``.
     """
     if rule == "gate":
-        return gate()
+        return df.withColumn(name, gate())
     if rule == "record_rules":
-        return F.size(record_errors()) == 0
+        return df.withColumn(name, F.size(record_errors()) == 0)
     if rule == "contract":
-        return F.size(contract_errors_of(strict_object("raw_json"))) == 0
+        staged = with_contract_errors(df)
+        keep = [c for c in df.columns if c != name]
+        return staged.select(*keep, (F.size("contract_errors") == 0).alias(name))
     raise ValueError(f"unknown routing rule {rule!r}; expected one of {RULES}")
 
 
-def with_acceptance(df: DataFrame, rule: str = "gate", name: str = "accepted") -> DataFrame:
-    """Add a never-null boolean routing column."""
-    return df.withColumn(name, acceptance(rule))
-
-
 def accepted_rows(df: DataFrame, rule: str = "gate") -> DataFrame:
-    return df.where(acceptance(rule))
+    """Rows the rule accepts."""
+    staged = with_acceptance(df, rule, "__accepted")
+    return staged.where(F.col("__accepted")).drop("__accepted")
 
 
 def rejected_rows(df: DataFrame, rule: str = "gate") -> DataFrame:
     """The exact complement of :func:`accepted_rows` (the rule is never null)."""
-    return df.where(~acceptance(rule))
+    staged = with_acceptance(df, rule, "__accepted")
+    return staged.where(~F.col("__accepted")).drop("__accepted")
 
 
 def readings_table(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
