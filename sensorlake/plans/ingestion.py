@@ -224,6 +224,18 @@ def replay_dead_letters(spark: SparkSession, base: str) -> DataFrame:
     return read_readings(spark, f"{root}/readings")
 
 
+# DuckDB SQL stating what legacy_backfill returns, over legacy_readings.
+LEGACY_BACKFILL_SQL = """
+SELECT device_id, device_type, value, unit, status, event_time,
+       CAST(timezone('UTC', event_time) AS DATE) AS event_date
+FROM legacy_readings
+WHERE device_id IS NOT NULL AND device_id <> ''
+  AND device_type IN ('temperature', 'humidity', 'vibration', 'co2', 'sound')
+  AND event_time IS NOT NULL AND value IS NOT NULL AND unit IS NOT NULL
+  AND status IN ('OK', 'WARN', 'ALERT')
+"""
+
+
 def legacy_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the old flat readings table that meet the ingestion's gate."""
     legacy = read_table(configure(spark), base, "legacy_readings")
