@@ -19,6 +19,7 @@ from sensorlake.operators.messages import accepted_readings
 from sensorlake.operators.quantiles import nearest_rank
 from sensorlake.operators.sequences import fill_forward, time_bucket, with_previous
 from sensorlake.plans.messages import messages
+from sensorlake.session import cut_lineage
 from sensorlake.sources.tables import spread
 
 # Bucket length for per-device ordered windows.
@@ -109,7 +110,7 @@ def status_changes(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
     """Maximal runs of consecutive ALERT readings per device."""
-    ordered = _ordered_status(spark, base)
+    ordered = cut_lineage(_ordered_status(spark, base))
     alert = F.col("status") == "ALERT"
     starts = ordered.withColumn(
         "start",
@@ -158,9 +159,11 @@ def device_outages(spark: SparkSession, base: str, threshold_hours: float = 6.0)
 
 def ingest_lag_by_hour(spark: SparkSession, base: str) -> DataFrame:
     """Per arrival hour: messages, nearest-rank p50 and p95 of arrival lag, max lag."""
-    lags = readings(spark, base, keep=("kafka_ts",)).select(
-        F.date_trunc("hour", "kafka_ts").alias("hour"),
-        _seconds_between("kafka_ts", "event_time").alias("lag"),
+    lags = cut_lineage(
+        readings(spark, base, keep=("kafka_ts",)).select(
+            F.date_trunc("hour", "kafka_ts").alias("hour"),
+            _seconds_between("kafka_ts", "event_time").alias("lag"),
+        )
     )
     summary = lags.groupBy("hour").agg(
         F.count(F.lit(1)).alias("messages"), F.max("lag").alias("max_lag")
@@ -175,7 +178,7 @@ def reading_zscore_anomalies(
     spark: SparkSession, base: str, min_readings: int = 30, z: float = 4.0
 ) -> DataFrame:
     """Readings more than ``z`` population deviations from their device's mean."""
-    rows = (
+    rows = cut_lineage(
         readings(spark, base, keep=("msg_id",))
         .select("msg_id", "device_id", finite("value").alias("value"))
         .where(F.col("value").isNotNull())

@@ -47,3 +47,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise a DataFrame that later steps read several times.
+
+    Written by ``checkpoint()`` to the shared checkpoint folder, so later
+    passes read the stored rows instead of recomputing them, and a lost
+    executor does not force a recomputation from the source.  Without a
+    configured folder the DataFrame is returned as it is.
+    """
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
