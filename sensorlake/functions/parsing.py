@@ -30,9 +30,16 @@ def parse_payload(raw_json: Column | str) -> Column:
 
     Fields are matched by exact key; extra keys are ignored and the last
     duplicate wins.  Numbers or objects in text fields keep their JSON text.
-    ``value`` is left as a variant; see :func:`json_number`.
+    ``value`` is left as a variant; see :func:`json_number`.  Text that is
+    not valid UTF-8 is not JSON and gives all nulls.
     """
-    return F.from_json(_col(raw_json), PAYLOAD_PARSE_SCHEMA)
+    return F.from_json(utf8_text(raw_json), PAYLOAD_PARSE_SCHEMA)
+
+
+def utf8_text(raw_json: Column | str) -> Column:
+    """The text when its bytes are valid UTF-8, else null."""
+    raw = _col(raw_json)
+    return F.when(F.is_valid_utf8(raw), raw)
 
 
 def json_number(v: Column | str) -> Column:
@@ -70,7 +77,7 @@ def wrapped_payload(raw_json: Column | str) -> Column:
     Strict parsing refuses single quotes, bare NaN and repeated keys.  The
     brackets make most text after the first value a syntax error.
     """
-    return F.try_parse_json(F.concat(F.lit("["), _col(raw_json), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), utf8_text(raw_json), F.lit("]")))
 
 
 def object_of_wrapped(raw_json: Column | str, wrapped: Column | str) -> Column:

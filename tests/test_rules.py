@@ -150,3 +150,18 @@ def test_rules_nest_on_the_landed_topic(spark, small):
     assert counts["nulls"] == 0
     assert counts["valid_not_accepted"] == 0
     assert counts["contract_not_valid"] == 0
+
+
+def test_invalid_utf8_is_rejected_everywhere(spark):
+    # made-up payload: valid except for a stray byte inside an extra field
+    good = json.dumps({**BASE, "note": "ab"}).encode()
+    broken = good.replace(b'"ab"', b'"a\xffb"')
+    df = spark.createDataFrame([(1, bytearray(broken))], "id long, value binary")
+    from sensorlake.operators.messages import parse_messages
+
+    judged = with_contract_errors(parse_messages(df)).select(
+        gate().alias("accepted"), "contract_errors", "device_id"
+    ).first()
+    assert judged["accepted"] is False
+    assert judged["contract_errors"] == ["malformed_json"]
+    assert judged["device_id"] is None
