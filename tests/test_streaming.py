@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +104,17 @@ def test_stream_equals_batch(spark, small):
     assert stream.count() == batch.count()
     assert stream.exceptAll(batch).count() == 0
     assert batch.exceptAll(stream).count() == 0
+
+
+def test_a_failing_output_stops_the_job_with_an_error(spark, scratch):
+    landing = f"{scratch}/landing"
+    _land(spark, landing, [json.dumps(GOOD), "bad"], 0)
+    paths = IngestionPaths.under(f"{scratch}/tables")
+    # A plain file where the dead-letter folder should be makes that output fail
+    # after the readings output has started.
+    os.makedirs(f"{scratch}/tables", exist_ok=True)
+    with open(f"{scratch}/tables/dead_letters", "w") as blocker:
+        blocker.write("not a folder")
+    with pytest.raises(Exception):
+        await_all(start_ingestion(message_stream(spark, landing), paths, run_to_end()))
+    assert not spark.streams.active
