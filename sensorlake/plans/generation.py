@@ -44,26 +44,28 @@ def _start_micros(start: str) -> int:
     return int(moment.timestamp()) * 1_000_000 + moment.microsecond
 
 
-def generate_readings(
-    spark: SparkSession,
-    base: str,
-    n: int | None = None,
-    seed: int = 42,
-    start: str = DEFAULT_START,
-) -> DataFrame:
-    """``n`` readings (default: 25 per catalogue device) drawn for catalogue devices."""
-    catalogue = devices(spark, base).select("device_id", "device_type")
-    # Dense device numbering; the catalogue is bounded by the fleet size.
-    numbered = catalogue.withColumn(
+def numbered_devices(catalogue: DataFrame) -> DataFrame:
+    """Catalogue devices with a dense ``device_index`` in device-id order.
+
+    The numbering runs in one task; the catalogue is bounded by the size of
+    the fleet, not by message volume.
+    """
+    return catalogue.select("device_id", "device_type").withColumn(
         "device_index", F.row_number().over(Window.orderBy("device_id")) - 1
     )
-    count = numbered.count()
-    if n is None:
-        n = READINGS_PER_DEVICE * count
-    ids = spark.range(n).withColumnRenamed("id", "reading_index")
-    picked = ids.withColumn(
-        "device_index", F.floor(_draw(seed, "device") * F.lit(count)).cast("long")
-    ).join(numbered, "device_index")
+
+
+def draw_readings(
+    indexes: DataFrame, devices: DataFrame, device_count: int, seed: int, start: str
+) -> DataFrame:
+    """Readings for rows of ``reading_index`` (batch or stream), drawn from hashes.
+
+    ``devices`` comes from :func:`numbered_devices` and holds ``device_count``
+    rows.
+    """
+    picked = indexes.withColumn(
+        "device_index", F.floor(_draw(seed, "device") * F.lit(device_count)).cast("long")
+    ).join(devices, "device_index")
     low, high, decimals = _by_type(0), _by_type(1), _by_type(2)
     scale = F.pow(F.lit(10.0), decimals)
     steps = F.round((high - low) * scale) + 1
@@ -92,6 +94,59 @@ def generate_readings(
     )
 
 
+def generate_readings(
+    spark: SparkSession,
+    base: str,
+    n: int | None = None,
+    seed: int = 42,
+    start: str = DEFAULT_START,
+) -> DataFrame:
+    """``n`` readings (default: 25 per catalogue device) drawn for catalogue devices."""
+    numbered = numbered_devices(devices(spark, base))
+    count = numbered.count()
+    if n is None:
+        n = READINGS_PER_DEVICE * count
+    ids = spark.range(n).withColumnRenamed("id", "reading_index")
+    return draw_readings(ids, numbered, count, seed, start)
+
+
+def start_synthetic_stream(
+    spark: SparkSession,
+    base: str,
+    target: str,
+    checkpoint: str,
+    rows_per_batch: int,
+    seed: int = 42,
+    start: str = DEFAULT_START,
+    trigger: dict | None = None,
+):
+    """Publish generated readings continuously as JSON messages into ``target``.
+
+    A ``rate-micro-batch`` source numbers the readings, so each micro-batch
+    carries the next ``rows_per_batch`` indexes and a restart continues from
+    the checkpoint; the draws are the same as :func:`generate_readings`.
+    """
+    numbered = numbered_devices(devices(spark, base))
+    count = numbered.count()
+    indexes = (
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", str(rows_per_batch))
+        .load()
+        .select(F.col("value").alias("reading_index"))
+    )
+    readings = draw_readings(indexes, numbered, count, seed, start)
+    payloads = readings.select(
+        F.col("reading_index").alias("msg_index"), encode_payload().alias("value")
+    )
+    return (
+        payloads.writeStream.format("parquet")
+        .option("path", target)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 second"}))
+        .start()
+    )
+
+
 def publish_synthetic_readings(
     spark: SparkSession,
     base: str,

@@ -133,3 +133,29 @@ def test_sample_fraction_per_type(spark, small, batch_readings):
     for device_type, n in totals.items():
         k = kept.get(device_type, 0)
         assert abs(k - 0.05 * n) <= 4 * math.sqrt(n * 0.05 * 0.95) + 1
+
+
+def test_synthetic_stream_matches_batch_draws(spark, small, scratch):
+    import time
+
+    target, checkpoint = f"{scratch}/published", f"{scratch}/_ck"
+    query = generation.start_synthetic_stream(spark, small, target, checkpoint, rows_per_batch=500)
+    deadline = time.time() + 120
+    while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 2):
+        time.sleep(0.5)
+    query.stop()
+    streamed = spark.read.parquet(target)
+    n = streamed.count()
+    assert n >= 1000 and n % 500 == 0
+    batch = generation.generate_readings(spark, small, n=n, seed=42).select(
+        F.col("reading_index").alias("msg_index"),
+        F.to_json(F.struct("device_id", "device_type", "timestamp", "unit", "status")).alias("t"),
+        "value",
+    )
+    parsed = parse_text(streamed.select("msg_index", F.col("value").cast("string").alias("raw_json")))
+    again = parsed.select(
+        "msg_index",
+        F.to_json(F.struct("device_id", "device_type", "timestamp", "unit", "status")).alias("t"),
+        "value",
+    )
+    assert _same_bag(batch, again)
