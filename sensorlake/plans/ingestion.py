@@ -18,6 +18,7 @@ from sensorlake.contract import (
     DEVICE_TYPES,
     READINGS_COLUMNS,
     READINGS_PARTITIONS,
+    READINGS_TABLE_SCHEMA,
     STATUSES,
 )
 from sensorlake.operators.messages import (
@@ -151,20 +152,25 @@ def ingest_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 def compact_partitions(spark: SparkSession, table: str, target: str) -> DataFrame:
     """Rewrite a readings table into ``target`` with few large files per partition.
 
-    Each (event_date, device_type) partition gets ceil(bytes / 128 MB) files:
-    rows are spread over that many file slots by a hash, then written with one
-    writer per slot.  The new table is written to a separate folder, so
-    readers of the old one never see a half-rewritten partition; switching
-    readers to ``target`` is the commit.
+    Each (event_date, device_type) partition gets ceil(bytes / 128 MB) files,
+    measured from the sizes of its current files: rows are spread over that
+    many file slots by a hash and each slot is written by one task.  The new
+    table goes to a separate folder, so readers of the old one never see a
+    half-rewritten partition; switching readers to ``target`` is the commit.
     """
-    rows = read_readings(spark, table)
-    row_bytes = 64
-    sizes = rows.groupBy(*READINGS_PARTITIONS).agg(
+    files = (
+        spark.read.schema(READINGS_TABLE_SCHEMA)
+        .parquet(table)
+        .select(*READINGS_PARTITIONS, "_metadata.file_path", "_metadata.file_size")
+        .distinct()
+    )
+    sizes = files.groupBy(*READINGS_PARTITIONS).agg(
         F.greatest(
-            F.lit(1),
-            F.ceil(F.count(F.lit(1)) * F.lit(row_bytes) / F.lit(COMPACT_FILE_BYTES)),
+            F.lit(1).cast("long"),
+            F.ceil(F.sum("file_size") / F.lit(COMPACT_FILE_BYTES)),
         ).alias("__files")
     )
+    rows = read_readings(spark, table)
     slotted = rows.join(sizes, list(READINGS_PARTITIONS)).withColumn(
         "__slot", F.pmod(F.xxhash64(*READINGS_COLUMNS), F.col("__files"))
     )
