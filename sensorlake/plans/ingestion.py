@@ -31,10 +31,12 @@ from sensorlake.operators.messages import (
 )
 from sensorlake.session import configure, new_run_dir
 from sensorlake.sources.tables import (
+    is_file,
     message_stream,
     read_dead_letters,
     read_readings,
     read_table,
+    spread,
     table_path,
 )
 from sensorlake.streaming.ingest import IngestionPaths, await_all, run_to_end, start_ingestion
@@ -57,10 +59,16 @@ def _topic_path(base: str) -> str:
 def ingest_stream_to_end(
     spark: SparkSession, source: str, root: str, rule: str = "gate", name: str = "ingest"
 ) -> IngestionPaths:
-    """Run the streaming ingestion over everything landed under ``source`` and stop."""
+    """Run the streaming ingestion over everything landed under ``source`` and stop.
+
+    A topic landed as a single file is read by very few tasks, so its
+    micro-batches are spread over the cores before parsing.
+    """
     paths = IngestionPaths.under(root)
+    tasks = spark.sparkContext.defaultParallelism if is_file(spark, source) else None
     queries = start_ingestion(
-        message_stream(spark, source), paths, trigger=run_to_end(), rule=rule, name=name
+        message_stream(spark, source), paths, trigger=run_to_end(), rule=rule, name=name,
+        spread=tasks,
     )
     await_all(queries)
     return paths
@@ -95,6 +103,16 @@ def strict_ingest_contract(spark: SparkSession, base: str) -> DataFrame:
     return read_readings(spark, paths.readings)
 
 
+def clustered_for_write(df: DataFrame, partitions) -> DataFrame:
+    """Group rows of the same table partition into few tasks before a batch write.
+
+    A rebalance lets adaptive execution split partitions that are too large
+    (a hot device's day) and merge small ones, so each table partition gets
+    a few well-sized files instead of one file per task.
+    """
+    return df.hint("rebalance", *partitions)
+
+
 def ingest_batch(
     messages: DataFrame, root: str, rejected_at: dt.datetime | None = None, rule: str = "gate"
 ) -> IngestionPaths:
@@ -108,13 +126,13 @@ def ingest_batch(
     clock = F.lit(rejected_at) if rejected_at else F.current_timestamp()
     parsed = parse_messages(messages.select("value"))
     (
-        readings_table(accepted_rows(parsed, rule))
+        clustered_for_write(readings_table(accepted_rows(parsed, rule)), READINGS_PARTITIONS)
         .write.mode("errorifexists")
         .partitionBy(*READINGS_PARTITIONS)
         .parquet(paths.readings)
     )
     (
-        dead_letter_table(rejected_rows(parsed, rule), clock)
+        clustered_for_write(dead_letter_table(rejected_rows(parsed, rule), clock), DEAD_LETTER_PARTITIONS)
         .write.mode("errorifexists")
         .partitionBy(*DEAD_LETTER_PARTITIONS)
         .parquet(paths.dead_letters)
@@ -126,7 +144,7 @@ def batch_ingest_readings(spark: SparkSession, base: str) -> DataFrame:
     """Backfill: ingest the whole landed topic once as a batch run; return the readings."""
     configure(spark)
     root = new_run_dir(spark, "batch_ingest_readings")
-    paths = ingest_batch(read_table(spark, base, "sensor_messages"), root)
+    paths = ingest_batch(spread(read_table(spark, base, "sensor_messages").select("value")), root)
     return read_readings(spark, paths.readings)
 
 
@@ -226,7 +244,9 @@ def replay_dead_letters(spark: SparkSession, base: str) -> DataFrame:
     dead = read_table(spark, base, "dead_letters").select("raw_json")
     passing = readings_table(accepted_rows(parse_text(dead)))
     root = new_run_dir(spark, "replay_dead_letters")
-    passing.write.mode("append").partitionBy(*READINGS_PARTITIONS).parquet(f"{root}/readings")
+    clustered_for_write(passing, READINGS_PARTITIONS).write.mode("append").partitionBy(
+        *READINGS_PARTITIONS
+    ).parquet(f"{root}/readings")
     return read_readings(spark, f"{root}/readings")
 
 
@@ -263,9 +283,9 @@ def legacy_rows(spark: SparkSession, base: str) -> DataFrame:
 def legacy_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Migrate the old flat readings into the partitioned layout; return the result."""
     root = new_run_dir(spark, "legacy_backfill")
-    legacy_rows(spark, base).write.mode("errorifexists").partitionBy(
-        *READINGS_PARTITIONS
-    ).parquet(f"{root}/readings")
+    clustered_for_write(legacy_rows(spark, base), READINGS_PARTITIONS).write.mode(
+        "errorifexists"
+    ).partitionBy(*READINGS_PARTITIONS).parquet(f"{root}/readings")
     return read_readings(spark, f"{root}/readings")
 
 
@@ -292,7 +312,9 @@ def legacy_overlap_merge(spark: SparkSession, base: str) -> DataFrame:
         .alias("source"),
     )
     root = new_run_dir(spark, "legacy_overlap_merge")
-    tagged.write.mode("errorifexists").partitionBy(*READINGS_PARTITIONS).parquet(root)
+    clustered_for_write(tagged, READINGS_PARTITIONS).write.mode("errorifexists").partitionBy(
+        *READINGS_PARTITIONS
+    ).parquet(root)
     back = spark.read.parquet(root)
     return back.select(*fields, "event_date", "source")
 

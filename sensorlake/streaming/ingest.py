@@ -112,19 +112,25 @@ def start_ingestion(
     trigger: dict | None = None,
     rule: str = "gate",
     name: str = "ingest",
+    spread: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the readings query and the dead-letter query on one message stream.
 
     ``rule`` picks the routing rule: ``gate`` (the default ingestion),
     ``record_rules`` or ``contract`` (the strict variants).  Both queries read
     the source independently, so each resumes from its own checkpoint.
+    ``spread`` redistributes each micro-batch over that many tasks before
+    parsing; use it only for sources with fewer partitions than cores.
     """
     spark = messages.sparkSession
     check_paths(paths)
     claim_checkpoint(spark, paths.readings_checkpoint, paths.readings)
     claim_checkpoint(spark, paths.dead_letters_checkpoint, paths.dead_letters)
     trigger = trigger or processing_time()
-    parsed = parse_messages(messages.select("value"))
+    source = messages.select("value")
+    if spread:
+        source = source.repartition(spread)
+    parsed = parse_messages(source)
     readings = readings_table(accepted_rows(parsed, rule))
     dead = dead_letter_table(rejected_rows(parsed, rule))
     good = write_partitioned_stream(
