@@ -159,3 +159,18 @@ def test_synthetic_stream_matches_batch_draws(spark, small, scratch):
         "value",
     )
     assert _same_bag(batch, again)
+
+
+def test_upsert_batches_in_any_grouping_and_replays(spark, small, scratch):
+    from sensorlake.streaming.upsert import merge_batch, merge_latest, read_upserted
+
+    rows = telemetry.readings(spark, small, keep=("msg_id", "kafka_ts")).cache()
+    table = f"{scratch}/keyed"
+    parts = [rows.where(F.col("msg_id") % 3 == i) for i in (2, 0, 1)]
+    merge_batch(parts[0], 0, table)
+    merge_batch(parts[1], 1, table)
+    merge_batch(parts[1], 1, table)  # replay of batch 1 after a failure
+    merge_batch(parts[2], 2, table)
+    got = read_upserted(spark, table)
+    expected = merge_latest(rows).select(*got.columns)
+    assert _same_bag(got, expected)
