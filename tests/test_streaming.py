@@ -118,3 +118,18 @@ def test_a_failing_output_stops_the_job_with_an_error(spark, scratch):
     with pytest.raises(Exception):
         await_all(start_ingestion(message_stream(spark, landing), paths, run_to_end()))
     assert not spark.streams.active
+
+
+def test_running_counts_survive_restarts(spark, scratch):
+    from sensorlake.streaming.stateful import start_status_counts
+
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/_ck"
+    first = [json.dumps(GOOD), json.dumps({**GOOD, "status": "WARN"}), "junk"]
+    _land(spark, landing, first, 0)
+    _land(spark, landing, [json.dumps(GOOD)], 10)
+    await_all([start_status_counts(message_stream(spark, landing, 1), out, ck, run_to_end())])
+    _land(spark, landing, [json.dumps({**GOOD, "device_type": "sound", "unit": "dB"})], 20)
+    await_all([start_status_counts(message_stream(spark, landing, 1), out, ck, run_to_end())])
+    await_all([start_status_counts(message_stream(spark, landing, 1), out, ck, run_to_end())])
+    got = {(r.device_type, r.status): r.readings for r in spark.read.parquet(out).collect()}
+    assert got == {("humidity", "OK"): 2, ("humidity", "WARN"): 1, ("sound", "OK"): 1}
