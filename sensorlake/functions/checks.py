@@ -60,7 +60,7 @@ def iso_ok(timestamp: Column | str) -> Column:
 
 
 def unit_ok(device_type: Column | str, unit: Column | str) -> Column:
-    """True when the unit is its known type's unit; unknown types are not judged."""
+    """True when the unit is its known type's unit; unknown types are not checked."""
     device_type, unit = _col(device_type), _col(unit)
     return F.when(known_type(device_type), _true(unit == unit_for(device_type))).otherwise(
         F.lit(True)

@@ -1,4 +1,4 @@
-"""DataFrame steps of the ingestion: parse, judge, route and shape messages.
+"""DataFrame steps of the ingestion: parse, check, route and shape messages.
 
 Each step takes and returns a DataFrame, works on batch and streaming input
 alike and passes unrelated columns (ids, broker metadata) through.  None of

@@ -1,4 +1,4 @@
-"""Message-level jobs: decode, parse, judge and re-encode each landed message.
+"""Message-level jobs: decode, parse, check and re-encode each landed message.
 
 Every job here is a narrow projection over ``sensor_messages``: one output
 row per message, no shuffle, and only the columns it needs are scanned.

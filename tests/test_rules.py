@@ -31,9 +31,9 @@ def _variant(**changes):
     return json.dumps(doc)
 
 
-def _judge(spark, texts):
+def _check_all(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, raw_json string")
-    judged = with_field_drift(with_contract_errors(parse_text(df))).select(
+    checked = with_field_drift(with_contract_errors(parse_text(df))).select(
         "id",
         gate().alias("accepted"),
         record_errors().alias("record"),
@@ -41,7 +41,7 @@ def _judge(spark, texts):
         "missing",
         "extra",
     )
-    return {r["id"]: r for r in judged.collect()}
+    return {r["id"]: r for r in checked.collect()}
 
 
 CASES = [
@@ -80,14 +80,14 @@ CASES = [
 @pytest.mark.parametrize("index", range(len(CASES)))
 def test_rule_codes(spark, index):
     payload, accepted, record, contract = CASES[index]
-    row = _judge(spark, [payload])[0]
+    row = _check_all(spark, [payload])[0]
     assert row["accepted"] is accepted
     assert row["record"] == record
     assert row["contract"] == contract
 
 
 def test_field_drift_lists_sorted_keys(spark):
-    rows = _judge(
+    rows = _check_all(
         spark,
         [_variant(status=KeyError, unit=KeyError, zeta=1, alpha=None), _variant()[:10], _variant()],
     )
@@ -159,9 +159,9 @@ def test_invalid_utf8_is_rejected_everywhere(spark):
     df = spark.createDataFrame([(1, bytearray(broken))], "id long, value binary")
     from sensorlake.operators.messages import parse_messages
 
-    judged = with_contract_errors(parse_messages(df)).select(
+    checked = with_contract_errors(parse_messages(df)).select(
         gate().alias("accepted"), "contract_errors", "device_id"
     ).first()
-    assert judged["accepted"] is False
-    assert judged["contract_errors"] == ["malformed_json"]
-    assert judged["device_id"] is None
+    assert checked["accepted"] is False
+    assert checked["contract_errors"] == ["malformed_json"]
+    assert checked["device_id"] is None
