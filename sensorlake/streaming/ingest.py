@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.contract import DEAD_LETTER_PARTITIONS, READINGS_PARTITIONS
@@ -106,6 +107,11 @@ def claim_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
         out.close()
 
 
+def _slotted(df: DataFrame, partitions, slots: int) -> DataFrame:
+    slot = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(slots))
+    return df.repartition(*[F.col(c) for c in partitions], slot)
+
+
 def start_ingestion(
     messages: DataFrame,
     paths: IngestionPaths,
@@ -113,6 +119,7 @@ def start_ingestion(
     rule: str = "gate",
     name: str = "ingest",
     spread: int | None = None,
+    files_per_partition: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the readings query and the dead-letter query on one message stream.
 
@@ -121,6 +128,10 @@ def start_ingestion(
     the source independently, so each resumes from its own checkpoint.
     ``spread`` redistributes each micro-batch over that many tasks before
     parsing; use it only for sources with fewer partitions than cores.
+    ``files_per_partition`` caps the files each micro-batch adds to one table
+    partition: rows are grouped by partition and a hash slot before writing,
+    so a partition is written by at most that many tasks (by default every
+    task writes its own file into every partition it holds rows for).
     """
     spark = messages.sparkSession
     check_paths(paths)
@@ -133,6 +144,9 @@ def start_ingestion(
     parsed = parse_messages(source)
     readings = readings_table(accepted_rows(parsed, rule))
     dead = dead_letter_table(rejected_rows(parsed, rule))
+    if files_per_partition:
+        readings = _slotted(readings, READINGS_PARTITIONS, files_per_partition)
+        dead = _slotted(dead, DEAD_LETTER_PARTITIONS, files_per_partition)
     good = write_partitioned_stream(
         readings,
         paths.readings,
