@@ -22,10 +22,10 @@ def devices(spark: SparkSession, base: str) -> DataFrame:
     return read_table(configure(spark), base, "devices")
 
 
-def unknown_devices(spark: SparkSession, base: str) -> DataFrame:
+def unknown_devices(spark: SparkSession, base: str, stored: DataFrame | None = None) -> DataFrame:
     """Devices with accepted readings that are missing from the catalogue."""
     per_device = (
-        readings(spark, base, keep=())
+        readings(spark, base, keep=(), stored=stored)
         .groupBy("device_id")
         .agg(
             F.count(F.lit(1)).alias("readings"),
@@ -36,10 +36,14 @@ def unknown_devices(spark: SparkSession, base: str) -> DataFrame:
     return per_device.join(devices(spark, base).select("device_id"), "device_id", "left_anti")
 
 
-def device_type_conflicts(spark: SparkSession, base: str) -> DataFrame:
+def device_type_conflicts(
+    spark: SparkSession,
+    base: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Catalogue devices whose readings report another device type."""
     per_type = (
-        readings(spark, base, keep=())
+        readings(spark, base, keep=(), stored=stored)
         .groupBy("device_id", F.col("device_type").alias("reported_type"))
         .agg(F.count(F.lit(1)).alias("readings"))
     )
@@ -52,22 +56,26 @@ def device_type_conflicts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def retired_device_readings(spark: SparkSession, base: str) -> DataFrame:
+def retired_device_readings(
+    spark: SparkSession,
+    base: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Devices with accepted readings taken after their retirement."""
     retired = devices(spark, base).where(F.col("retired_at").isNotNull()).select(
         "device_id", "retired_at"
     )
-    rows = readings(spark, base, keep=()).select("device_id", "event_time")
+    rows = readings(spark, base, keep=(), stored=stored).select("device_id", "event_time")
     after = rows.join(retired, "device_id").where(F.col("event_time") > F.col("retired_at"))
     return after.groupBy("device_id", "retired_at").agg(
         F.count(F.lit(1)).alias("readings_after"), F.max("event_time").alias("last_event_time")
     )
 
 
-def device_last_seen(spark: SparkSession, base: str) -> DataFrame:
+def device_last_seen(spark: SparkSession, base: str, stored: DataFrame | None = None) -> DataFrame:
     """Every catalogue device with its accepted-reading count and latest reading time."""
     per_device = (
-        readings(spark, base, keep=())
+        readings(spark, base, keep=(), stored=stored)
         .groupBy("device_id")
         .agg(F.count(F.lit(1)).alias("readings"), F.max("event_time").alias("last_event_time"))
     )
@@ -81,14 +89,19 @@ def device_last_seen(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def silent_devices(spark: SparkSession, base: str, quiet_hours: float = 24.0) -> DataFrame:
+def silent_devices(
+    spark: SparkSession,
+    base: str,
+    quiet_hours: float = 24.0,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """In-service catalogue devices with no accepted reading in the last quiet period.
 
     The period ends at the latest broker time of the landed topic.
     """
     end = messages(spark, base).agg(F.max("kafka_ts")).scalar()
     start = end - F.make_dt_interval(secs=F.lit(quiet_hours * 3600.0))
-    rows = readings(spark, base, keep=()).where(F.col("event_time") <= end)
+    rows = readings(spark, base, keep=(), stored=stored).where(F.col("event_time") <= end)
     per_device = rows.groupBy("device_id").agg(
         F.max("event_time").alias("last_event_time"),
         F.count_if(F.col("event_time") > start).alias("recent"),
@@ -104,9 +117,13 @@ def silent_devices(spark: SparkSession, base: str, quiet_hours: float = 24.0) ->
     )
 
 
-def site_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+def site_daily_summary(
+    spark: SparkSession,
+    base: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Per site, day and device type: readings, devices and finite-value statistics."""
-    rows = readings(spark, base, keep=()).withColumn("fv", finite("value"))
+    rows = readings(spark, base, keep=(), stored=stored).withColumn("fv", finite("value"))
     per_device_day = rows.groupBy("device_id", "event_date", "device_type").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("fv").alias("fn"),

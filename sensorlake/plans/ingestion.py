@@ -225,11 +225,15 @@ def readings_for_day_type(
     )
 
 
-def partition_inventory(spark: SparkSession, base: str) -> DataFrame:
+def partition_inventory(
+    spark: SparkSession,
+    base: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Per readings partition: rows, distinct devices and time range."""
     from sensorlake.plans.telemetry import readings
 
-    rows = readings(spark, base, keep=())
+    rows = readings(spark, base, keep=(), stored=stored)
     return rows.groupBy(*READINGS_PARTITIONS).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("device_id").alias("devices"),
@@ -292,13 +296,17 @@ def legacy_backfill(spark: SparkSession, base: str) -> DataFrame:
     return read_readings(spark, f"{root}/readings")
 
 
-def legacy_overlap_merge(spark: SparkSession, base: str) -> DataFrame:
+def legacy_overlap_merge(
+    spark: SparkSession,
+    base: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Distinct readings of the legacy and the new tables, with their source."""
     from sensorlake.plans.telemetry import readings
 
     fields = ["device_id", "device_type", "event_time", "value", "unit", "status"]
     legacy = legacy_rows(spark, base).select(*fields, F.lit(1).alias("l"), F.lit(0).alias("s"))
-    stream = readings(spark, base, keep=()).select(
+    stream = readings(spark, base, keep=(), stored=stored).select(
         *fields, F.lit(0).alias("l"), F.lit(1).alias("s")
     )
     # Grouping treats NaN as equal to NaN; partial aggregation collapses

@@ -24,9 +24,13 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_ITEMS_TRACKED = 10_000
 
 
-def approx_distinct_devices_per_day(spark: SparkSession, base: str) -> DataFrame:
+def approx_distinct_devices_per_day(
+    spark: SparkSession,
+    base: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Estimated distinct devices with accepted readings per reading day."""
-    rows = readings(spark, base, keep=())
+    rows = readings(spark, base, keep=(), stored=stored)
     return rows.groupBy("event_date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("device_id", DEVICE_SKETCH_LG_K)).alias(
             "devices_est"
@@ -45,9 +49,13 @@ def approx_distinct_payloads(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def approx_value_quantiles_by_type(spark: SparkSession, base: str) -> DataFrame:
+def approx_value_quantiles_by_type(
+    spark: SparkSession,
+    base: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Approximate 5/25/50/75/95th percentiles of finite values per device type."""
-    rows = readings(spark, base, keep=()).select("device_type", finite("value").alias("fv"))
+    rows = readings(spark, base, keep=(), stored=stored).select("device_type", finite("value").alias("fv"))
     probs = [0.05, 0.25, 0.5, 0.75, 0.95]
     agg = (
         rows.where(F.col("fv").isNotNull())
@@ -64,7 +72,11 @@ def approx_value_quantiles_by_type(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_heavy_devices(
-    spark: SparkSession, base: str, report_share: float = 0.0075, max_reported: int = 200
+    spark: SparkSession,
+    base: str,
+    report_share: float = 0.0075,
+    max_reported: int = 200,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Devices sending a large share of accepted readings, with estimated counts.
 
@@ -74,7 +86,7 @@ def approx_heavy_devices(
     under 0.5%.  ``max_reported`` only bounds the sketch's output list; at
     most 1 / ``report_share`` devices can reach the share.
     """
-    rows = readings(spark, base, keep=())
+    rows = readings(spark, base, keep=(), stored=stored)
     sketch = rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k(device_id, {max_reported}, {HEAVY_ITEMS_TRACKED})").alias("top"),

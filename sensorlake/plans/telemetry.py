@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.contract import VALUE_RANGES
+from sensorlake.contract import READINGS_COLUMNS, VALUE_RANGES
 from sensorlake.operators.messages import accepted_readings
 from sensorlake.operators.quantiles import nearest_rank
 from sensorlake.operators.sequences import fill_forward, time_bucket, with_previous
@@ -26,8 +26,22 @@ from sensorlake.sources.tables import spread
 ORDER_BUCKET_SECONDS = 3600
 
 
-def readings(spark: SparkSession, base: str, keep=("msg_id", "kafka_ts")) -> DataFrame:
-    """Accepted readings of the landed topic, with ``keep`` message columns."""
+def readings(
+    spark: SparkSession,
+    base: str,
+    keep=("msg_id", "kafka_ts"),
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """Accepted readings of the landed topic, with ``keep`` message columns.
+
+    Jobs that need only the readings columns also accept ``stored``, the
+    readings table as written by the ingestion (``read_readings``); they then
+    read its columns instead of parsing the topic again.
+    """
+    if stored is not None:
+        if keep:
+            raise ValueError(f"the stored readings table has no {list(keep)} columns")
+        return stored.select(*READINGS_COLUMNS)
     return accepted_readings(spread(messages(spark, base).select(*keep, "value")), keep)
 
 
@@ -42,9 +56,13 @@ def _seconds_between(later: str, earlier: str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
 
 
-def hourly_device_stats(spark: SparkSession, base: str) -> DataFrame:
+def hourly_device_stats(
+    spark: SparkSession,
+    base: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Per device and UTC hour: readings and min / max / mean of finite values."""
-    rows = readings(spark, base, keep=()).withColumn("fv", finite("value"))
+    rows = readings(spark, base, keep=(), stored=stored).withColumn("fv", finite("value"))
     return rows.groupBy(
         "device_id", "device_type", F.date_trunc("hour", "event_time").alias("hour")
     ).agg(
@@ -55,9 +73,13 @@ def hourly_device_stats(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def daily_device_rollup(spark: SparkSession, base: str) -> DataFrame:
+def daily_device_rollup(
+    spark: SparkSession,
+    base: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Per device and day: readings, status counts, mean and sample deviation."""
-    rows = readings(spark, base, keep=()).withColumn("fv", finite("value"))
+    rows = readings(spark, base, keep=(), stored=stored).withColumn("fv", finite("value"))
     status = F.col("status")
     return rows.groupBy("device_id", "device_type", "event_date").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -69,10 +91,14 @@ def daily_device_rollup(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def status_counts_by_type_day(spark: SparkSession, base: str) -> DataFrame:
+def status_counts_by_type_day(
+    spark: SparkSession,
+    base: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Readings per day, type and status, with the status's share of its day and type."""
     counts = (
-        readings(spark, base, keep=())
+        readings(spark, base, keep=(), stored=stored)
         .groupBy("event_date", "device_type", "status")
         .agg(F.count(F.lit(1)).alias("readings"))
     )
@@ -138,9 +164,14 @@ def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def device_outages(spark: SparkSession, base: str, threshold_hours: float = 6.0) -> DataFrame:
+def device_outages(
+    spark: SparkSession,
+    base: str,
+    threshold_hours: float = 6.0,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Gaps longer than the threshold between a device's consecutive reading times."""
-    times = readings(spark, base, keep=()).select("device_id", "event_time").distinct()
+    times = readings(spark, base, keep=(), stored=stored).select("device_id", "event_time").distinct()
     prev = with_previous(
         times,
         ["device_id"],
@@ -215,9 +246,9 @@ def value_out_of_band(spark: SparkSession, base: str) -> DataFrame:
     return rows.where(~inside).select("msg_id", "device_id", "device_type", "value", "status")
 
 
-def readings_dedup(spark: SparkSession, base: str) -> DataFrame:
+def readings_dedup(spark: SparkSession, base: str, stored: DataFrame | None = None) -> DataFrame:
     """Accepted readings identical in every field, collapsed with a copy count."""
-    rows = readings(spark, base, keep=())
+    rows = readings(spark, base, keep=(), stored=stored)
     return rows.groupBy(
         "device_id", "device_type", "event_time", "value", "unit", "status"
     ).agg(F.first("event_date").alias("event_date"), F.count(F.lit(1)).alias("copies")).select(
@@ -249,10 +280,15 @@ def future_timestamps(spark: SparkSession, base: str, slack_seconds: float = 300
     return rows.where(F.col("ahead_seconds") > slack_seconds)
 
 
-def top_devices_by_rows(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+def top_devices_by_rows(
+    spark: SparkSession,
+    base: str,
+    k: int = 10,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """The k devices with the most accepted readings and their share of all readings."""
     counts = (
-        readings(spark, base, keep=())
+        readings(spark, base, keep=(), stored=stored)
         .groupBy("device_id")
         .agg(F.count(F.lit(1)).alias("readings"))
     )

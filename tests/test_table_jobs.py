@@ -174,3 +174,15 @@ def test_upsert_batches_in_any_grouping_and_replays(spark, small, scratch):
     got = read_upserted(spark, table)
     expected = merge_latest(rows).select(*got.columns)
     assert _same_bag(got, expected)
+
+
+def test_jobs_on_the_stored_table(spark, small):
+    stored = ingestion.stream_ingest_readings(spark, small)
+    for job in (telemetry.readings_dedup, sketches.approx_distinct_devices_per_day):
+        assert _same_bag(job(spark, small, stored=stored), job(spark, small))
+    # Means may differ in the last bits with the summation order.
+    a, b = (
+        telemetry.hourly_device_stats(spark, small, **kw).withColumn("avg_value", F.round("avg_value", 9))
+        for kw in ({"stored": stored}, {})
+    )
+    assert _same_bag(a, b)
