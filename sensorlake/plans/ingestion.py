@@ -249,7 +249,7 @@ def replay_dead_letters(spark: SparkSession, base: str) -> DataFrame:
     """
     configure(spark)
     dead = read_table(spark, base, "dead_letters").select("raw_json")
-    passing = readings_table(accepted_rows(parse_text(dead)))
+    passing = readings_table(accepted_rows(parse_text(spread(dead))))
     root = new_run_dir(spark, "replay_dead_letters")
     clustered_for_write(passing, READINGS_PARTITIONS).write.mode("append").partitionBy(
         *READINGS_PARTITIONS
