@@ -140,3 +140,30 @@ def site_daily_summary(
         F.min("fmin").alias("min_value"),
         F.max("fmax").alias("max_value"),
     )
+
+
+def site_alert_rollup(
+    spark: SparkSession, base: str, stored: DataFrame | None = None
+) -> DataFrame:
+    """Per site and hour: readings, ALERT readings, devices reporting and devices in alert.
+
+    Readings are first reduced per (device, hour), so the catalogue join sees
+    one row per device-hour.
+    """
+    rows = readings(spark, base, keep=(), stored=stored)
+    per_device_hour = rows.groupBy(
+        "device_id", F.date_trunc("hour", "event_time").alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("status") == "ALERT").alias("alerts"),
+    )
+    joined = per_device_hour.join(devices(spark, base).select("device_id", "site"), "device_id")
+    rollup = joined.groupBy("site", "hour").agg(
+        F.sum("n").alias("readings"),
+        F.sum("alerts").alias("alert_readings"),
+        F.count(F.lit(1)).alias("devices"),
+        F.count_if(F.col("alerts") > 0).alias("devices_in_alert"),
+    )
+    return rollup.withColumn(
+        "alert_device_share", F.col("devices_in_alert") / F.col("devices")
+    )

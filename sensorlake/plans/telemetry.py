@@ -303,3 +303,35 @@ def top_devices_by_rows(
         "readings",
         (F.col("readings") / total).alias("share"),
     )
+
+
+def device_clock_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per device and arrival day: how far reading times run ahead of arrival.
+
+    ``offset_seconds`` is the median of (event_time - kafka_ts) over the
+    device's accepted messages that day (nearest rank), ``change_seconds``
+    its change since the device's previous day with messages.  A steady
+    trend points at a drifting device clock.  Late replays are part of the
+    distribution, which is why the median is used rather than the mean.
+    """
+    rows = cut_lineage(
+        readings(spark, base, keep=("kafka_ts",)).select(
+            "device_id",
+            F.to_date("kafka_ts").alias("day"),
+            _seconds_between("event_time", "kafka_ts").alias("offset"),
+        )
+    )
+    medians = nearest_rank(
+        rows, ["device_id", "day"], "offset", {"offset_seconds": 0.5}, accuracy=1000
+    )
+    counts = rows.groupBy("device_id", "day").agg(F.count(F.lit(1)).alias("messages"))
+    daily = counts.join(medians, ["device_id", "day"])
+    # One row per device and day: the per-device window is bounded by days.
+    by_device = Window.partitionBy("device_id").orderBy("day")
+    return daily.select(
+        "device_id",
+        "day",
+        "messages",
+        "offset_seconds",
+        (F.col("offset_seconds") - F.lag("offset_seconds").over(by_device)).alias("change_seconds"),
+    )

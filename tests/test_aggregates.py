@@ -184,3 +184,39 @@ def test_distinct_payload_estimate(spark, small):
     exact = values.dropna().map(bytes).nunique()
     assert got["messages"] == len(values)
     assert abs(got["distinct_payloads_est"] - exact) <= 0.03 * exact
+
+
+def test_clock_drift(spark, small, accepted):
+    got = telemetry.device_clock_drift(spark, small).toPandas()
+    df = accepted.assign(
+        day=accepted["kafka_ts"].dt.date,
+        offset=(accepted["event_time"] - accepted["kafka_ts"]).dt.total_seconds(),
+    )
+    expected = {}
+    for (device, day), rows in df.groupby(["device_id", "day"]):
+        values = np.sort(rows["offset"].to_numpy())
+        expected[(device, day)] = values[int(np.ceil(0.5 * len(values))) - 1]
+    assert len(got) == len(expected)
+    for r in got.itertuples():
+        assert r.offset_seconds == pytest.approx(expected[(r.device_id, r.day)], abs=1e-6)
+    first = got.sort_values("day").groupby("device_id").head(1)
+    assert first["change_seconds"].isna().all()
+
+
+def test_site_alert_rollup(spark, small, accepted, devices):
+    got = catalogue.site_alert_rollup(spark, small).toPandas()
+    joined = accepted.merge(devices[["device_id", "site"]], on="device_id")
+    joined["hour"] = joined["event_time"].dt.floor("h")
+    exp = joined.groupby(["site", "hour"]).agg(
+        readings=("status", "size"),
+        alert_readings=("status", lambda s: (s == "ALERT").sum()),
+        devices=("device_id", "nunique"),
+    )
+    in_alert = joined[joined["status"] == "ALERT"].groupby(["site", "hour"])["device_id"].nunique()
+    got = got.set_index(["site", "hour"]).sort_index()
+    exp = exp.sort_index()
+    assert len(got) == len(exp)
+    assert (got["readings"].to_numpy() == exp["readings"].to_numpy()).all()
+    assert (got["alert_readings"].to_numpy() == exp["alert_readings"].to_numpy()).all()
+    assert (got["devices"].to_numpy() == exp["devices"].to_numpy()).all()
+    assert (got["devices_in_alert"] == in_alert.reindex(got.index).fillna(0).astype(int)).all()
