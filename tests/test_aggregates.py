@@ -220,3 +220,11 @@ def test_site_alert_rollup(spark, small, accepted, devices):
     assert (got["alert_readings"].to_numpy() == exp["alert_readings"].to_numpy()).all()
     assert (got["devices"].to_numpy() == exp["devices"].to_numpy()).all()
     assert (got["devices_in_alert"] == in_alert.reindex(got.index).fillna(0).astype(int)).all()
+
+
+def test_reason_trend_adds_up(spark, small):
+    trend = reports.dead_letter_reason_trend(spark, small).toPandas()
+    daily = reports.gate_daily_counts(spark, small).toPandas().set_index("day")["rejected"]
+    per_day = trend.groupby("day")["rejected"].sum()
+    assert per_day.to_dict() == daily[daily > 0].to_dict()
+    assert trend["first_code"].notna().all()
