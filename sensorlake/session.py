@@ -18,6 +18,23 @@ JOB_SETTINGS = {
 }
 
 
+# State store for stateful streams: RocksDB keeps state on local disk with
+# bounded memory and checkpoints it incrementally, so large state (such as
+# every payload seen) does not have to fit in executor memory.
+STATE_STORE_PROVIDER = (
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+)
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store for stateful streams started afterwards.
+
+    A query that resumes from a checkpoint keeps the store it was started
+    with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the job settings to a session and return it."""
     for key, value in JOB_SETTINGS.items():
