@@ -79,7 +79,10 @@ def ingest_stream_to_end(
 
 def _stream_run(spark: SparkSession, base: str, job: str, rule: str = "gate") -> IngestionPaths:
     configure(spark)
-    return ingest_stream_to_end(spark, _topic_path(base), new_run_dir(spark, job), rule, job)
+    root = new_run_dir(spark, job)
+    # Query names must be unique among active queries; the run folder's id is.
+    name = f"{job}_{root.rsplit('/', 1)[-1][:8]}"
+    return ingest_stream_to_end(spark, _topic_path(base), root, rule, name)
 
 
 def stream_ingest_readings(spark: SparkSession, base: str) -> DataFrame:
