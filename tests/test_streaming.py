@@ -18,6 +18,7 @@ from sensorlake.streaming.ingest import (
     start_ingestion,
 )
 
+# A made-up reading; the tests also land deliberately broken payloads.
 GOOD = {
     "device_id": "s1",
     "device_type": "humidity",
