@@ -18,6 +18,7 @@ from sensorlake.operators.messages import encode_payload
 from sensorlake.plans.catalogue import devices
 from sensorlake.plans.learning import seeded_uniform
 from sensorlake.session import new_run_dir
+from sensorlake.sources.tables import write_kafka_stream
 
 DEFAULT_START = "2026-03-01T00:00:00Z"
 # Readings generated per catalogue device when no count is given.
@@ -119,12 +120,15 @@ def start_synthetic_stream(
     seed: int = 42,
     start: str = DEFAULT_START,
     trigger: dict | None = None,
+    kafka_servers: str | None = None,
 ):
-    """Publish generated readings continuously as JSON messages into ``target``.
+    """Publish generated readings continuously as JSON messages.
 
     A ``rate-micro-batch`` source numbers the readings, so each micro-batch
     carries the next ``rows_per_batch`` indexes and a restart continues from
     the checkpoint; the draws are the same as :func:`generate_readings`.
+    Messages go to the Parquet folder ``target``, or, with ``kafka_servers``,
+    to the Kafka topic named ``target``.
     """
     numbered = numbered_devices(devices(spark, base))
     count = numbered.count()
@@ -138,11 +142,14 @@ def start_synthetic_stream(
     payloads = readings.select(
         F.col("reading_index").alias("msg_index"), encode_payload().alias("value")
     )
+    trigger = trigger or {"processingTime": "1 second"}
+    if kafka_servers:
+        return write_kafka_stream(payloads, kafka_servers, target, checkpoint, trigger)
     return (
         payloads.writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "1 second"}))
+        .trigger(**trigger)
         .start()
     )
 

@@ -153,3 +153,18 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
         .option("topic", topic)
         .save()
     )
+
+
+def write_kafka_stream(
+    df: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, trigger: dict
+) -> StreamingQuery:
+    """Publish a stream's ``value`` column to a Kafka topic, unkeyed."""
+    return (
+        df.select("value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
