@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.parsing import json_text
+from sensorlake.operators.messages import decode_messages, with_payload_object
 from sensorlake.plans.messages import messages
 from sensorlake.plans.telemetry import finite, readings
 from sensorlake.session import configure
-from sensorlake.sources.tables import read_table
+from sensorlake.sources.tables import read_table, spread
 
 
 def devices(spark: SparkSession, base: str) -> DataFrame:
@@ -167,3 +169,42 @@ def site_alert_rollup(
     return rollup.withColumn(
         "alert_device_share", F.col("devices_in_alert") / F.col("devices")
     )
+
+
+def device_firmware_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Firmware versions that payloads report and the catalogue does not hold.
+
+    Some devices add a ``firmware`` key to their payloads.  Per catalogue
+    device and reported version that differs from the catalogue's (or where
+    the catalogue has none): messages, first and last broker time.  Payloads
+    that are not one JSON object, or whose ``firmware`` is not a JSON string,
+    report nothing.
+    """
+    staged = with_payload_object(
+        decode_messages(spread(messages(spark, base).select("kafka_ts", "value")))
+    )
+    reported = staged.select(
+        F.col("payload_object")["device_id"].alias("id_value"),
+        json_text(F.col("payload_object")["firmware"]).alias("reported_firmware"),
+        "kafka_ts",
+    ).where(F.col("reported_firmware").isNotNull())
+    per_version = (
+        reported.select(
+            json_text(F.col("id_value")).alias("device_id"), "reported_firmware", "kafka_ts"
+        )
+        .groupBy("device_id", "reported_firmware")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min("kafka_ts").alias("first_seen"),
+            F.max("kafka_ts").alias("last_seen"),
+        )
+    )
+    catalogue = devices(spark, base).select(
+        "device_id", F.col("firmware").alias("catalogue_firmware")
+    )
+    joined = per_version.join(catalogue, "device_id")
+    return joined.where(
+        ~F.col("reported_firmware").eqNullSafe(F.col("catalogue_firmware"))
+    ).select(
+        "device_id", "catalogue_firmware", "reported_firmware", "messages", "first_seen", "last_seen"
+    )

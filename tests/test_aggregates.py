@@ -228,3 +228,27 @@ def test_reason_trend_adds_up(spark, small):
     per_day = trend.groupby("day")["rejected"].sum()
     assert per_day.to_dict() == daily[daily > 0].to_dict()
     assert trend["first_code"].notna().all()
+
+
+def test_firmware_drift(spark, small, devices):
+    import json as _json
+
+    got = catalogue.device_firmware_drift(spark, small).toPandas()
+    raw = pd.read_parquet(f"{small}/sensor_messages.parquet", columns=["value"])["value"].dropna()
+    counts = Counter()
+    for payload in raw:
+        try:
+            doc = _json.loads(bytes(payload).decode("utf-8"))
+        except (ValueError, UnicodeDecodeError):
+            continue
+        if isinstance(doc, dict) and isinstance(doc.get("firmware"), str) and isinstance(doc.get("device_id"), str):
+            counts[(doc["device_id"], doc["firmware"])] += 1
+    catalogue_fw = dict(zip(devices["device_id"], devices["firmware"]))
+    expected = {
+        k: n for k, n in counts.items() if k[0] in catalogue_fw and catalogue_fw[k[0]] != k[1]
+    }
+    got_map = {(r.device_id, r.reported_firmware): r.messages for r in got.itertuples()}
+    # Python's reader is more lenient than the strict object rule (it takes
+    # NaN and repeated keys), so it may see a few more messages.
+    assert set(got_map) <= set(expected)
+    assert sum(got_map.values()) >= 0.95 * sum(expected.values())
