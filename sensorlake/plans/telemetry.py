@@ -200,7 +200,7 @@ def ingest_lag_by_hour(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.max("lag").alias("max_lag")
     )
     ranks = nearest_rank(lags, ["hour"], "lag", {"p50_lag": 0.5, "p95_lag": 0.95})
-    return summary.join(ranks, "hour").select(
+    return summary.join(ranks, "hour", "left").select(
         "hour", "messages", "p50_lag", "p95_lag", "max_lag"
     )
 
@@ -325,7 +325,7 @@ def device_clock_drift(spark: SparkSession, base: str) -> DataFrame:
         rows, ["device_id", "day"], "offset", {"offset_seconds": 0.5}, accuracy=1000
     )
     counts = rows.groupBy("device_id", "day").agg(F.count(F.lit(1)).alias("messages"))
-    daily = counts.join(medians, ["device_id", "day"])
+    daily = counts.join(medians, ["device_id", "day"], "left")
     # One row per device and day: the per-device window is bounded by days.
     by_device = Window.partitionBy("device_id").orderBy("day")
     return daily.select(
