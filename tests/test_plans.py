@@ -47,3 +47,20 @@ def test_reports_read_only_needed_columns(spark, small):
     assert "ReadSchema: struct<topic:string,kafka_partition:int,kafka_offset:bigint>" in plan
     plan = _plan(reports.resend_duplicates(spark, small))
     assert "PushedFilters: [IsNotNull(value)]" in plan
+
+
+def test_routing_adds_no_shuffle(spark, small):
+    from sensorlake.operators.messages import (
+        accepted_rows,
+        dead_letter_table,
+        parse_messages,
+        readings_table,
+        rejected_rows,
+    )
+
+    landed = spark.read.parquet(f"{small}/sensor_messages.parquet").select("value")
+    parsed = parse_messages(landed)
+    for df in (readings_table(accepted_rows(parsed)), dead_letter_table(rejected_rows(parsed))):
+        plan = _plan(df)
+        assert "Exchange" not in plan
+        assert plan.count("from_json") == 1
