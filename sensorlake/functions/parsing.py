@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.contract import PAYLOAD_PARSE_SCHEMA, READABLE_TIME_PATTERN
 
+# White space removed around timestamp texts: space, tab, newline, carriage
+# return, form feed and vertical tab.
+_WHITE_SPACE = " \t\n\r\f\u000b"
+
 # Variant types that stand for a JSON number.
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
@@ -62,7 +66,7 @@ def event_time(timestamp: Column | str) -> Column:
     white space is removed.  Other forms Spark's cast would take, such as a
     bare time or a named zone, give null.
     """
-    text = F.regexp_replace(_col(timestamp), r"^\s+|\s+$", "")
+    text = F.btrim(_col(timestamp), F.lit(_WHITE_SPACE))
     return F.when(text.rlike(READABLE_TIME_PATTERN), text.try_cast("timestamp"))
 
 
