@@ -186,3 +186,11 @@ def test_jobs_on_the_stored_table(spark, small):
         for kw in ({"stored": stored}, {})
     )
     assert _same_bag(a, b)
+
+
+def test_published_folder_feeds_the_stream(spark, small, scratch):
+    folder = f"{scratch}/published"
+    generation.publish_synthetic_readings(spark, small, n=1500, seed=4, target=folder)
+    paths = ingestion.ingest_stream_to_end(spark, folder, f"{scratch}/tables")
+    assert ingestion.read_readings(spark, paths.readings).count() == 1500
+    assert ingestion.read_dead_letters(spark, paths.dead_letters).count() == 0
