@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from sensorlake.contract import READINGS_COLUMNS, VALUE_RANGES
 from sensorlake.operators.messages import accepted_readings
 from sensorlake.operators.quantiles import nearest_rank
-from sensorlake.operators.sequences import fill_forward, time_bucket, with_previous
+from sensorlake.operators.sequences import fill_forward, with_key_time_bucket, with_previous
 from sensorlake.plans.messages import messages
 from sensorlake.session import cut_lineage
 from sensorlake.sources.tables import spread
 
-# Bucket length for per-device ordered windows.
-ORDER_BUCKET_SECONDS = 3600
+# Rows per time bucket of a device in ordered per-device windows.
+ORDER_BUCKET_ROWS = 200_000
 
 
 def readings(
@@ -107,16 +107,14 @@ def status_counts_by_type_day(
 
 
 def _ordered_status(spark: SparkSession, base: str) -> DataFrame:
-    rows = readings(spark, base, keep=("msg_id",)).select(
-        "msg_id", "device_id", "event_time", "status"
+    rows = cut_lineage(
+        readings(spark, base, keep=("msg_id",)).select("msg_id", "device_id", "event_time", "status")
     )
-    return with_previous(
-        rows,
-        ["device_id"],
-        ["event_time", "msg_id"],
-        ["status"],
-        time_bucket("event_time", ORDER_BUCKET_SECONDS),
+    bucketed = with_key_time_bucket(rows, ["device_id"], "event_time", "bucket", ORDER_BUCKET_ROWS)
+    ordered = with_previous(
+        bucketed, ["device_id"], ["event_time", "msg_id"], ["status"], F.col("bucket")
     )
+    return ordered.drop("bucket")
 
 
 def status_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -145,13 +143,11 @@ def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
             F.struct(F.col("msg_id").alias("msg_id"), F.col("event_time").alias("event_time")),
         ),
     )
+    bucketed = with_key_time_bucket(
+        starts, ["device_id"], "event_time", "bucket", ORDER_BUCKET_ROWS
+    )
     tagged = fill_forward(
-        starts,
-        ["device_id"],
-        ["event_time", "msg_id"],
-        "start",
-        time_bucket("event_time", ORDER_BUCKET_SECONDS),
-        "episode",
+        bucketed, ["device_id"], ["event_time", "msg_id"], "start", F.col("bucket"), "episode"
     )
     return (
         tagged.where(alert)
@@ -171,14 +167,13 @@ def device_outages(
     stored: DataFrame | None = None,
 ) -> DataFrame:
     """Gaps longer than the threshold between a device's consecutive reading times."""
-    times = readings(spark, base, keep=(), stored=stored).select("device_id", "event_time").distinct()
-    prev = with_previous(
-        times,
-        ["device_id"],
-        ["event_time"],
-        ["event_time"],
-        time_bucket("event_time", ORDER_BUCKET_SECONDS),
+    times = cut_lineage(
+        readings(spark, base, keep=(), stored=stored).select("device_id", "event_time").distinct()
     )
+    bucketed = with_key_time_bucket(times, ["device_id"], "event_time", "bucket", ORDER_BUCKET_ROWS)
+    prev = with_previous(
+        bucketed, ["device_id"], ["event_time"], ["event_time"], F.col("bucket")
+    ).drop("bucket")
     gaps = prev.select(
         "device_id",
         F.col("prev_event_time").alias("gap_start"),
