@@ -41,6 +41,7 @@ from sensorlake.sources.tables import (
 )
 from sensorlake.streaming.ingest import IngestionPaths, await_all, run_to_end, start_ingestion
 from sensorlake.streaming.stateful import (
+    read_latest_snapshot,
     start_daily_active_devices,
     start_dedup_ingestion,
     start_status_counts,
@@ -345,13 +346,13 @@ def _stateful_run(spark: SparkSession, base: str, job: str, start) -> str:
 def stream_status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running readings per (device_type, status), kept in streaming state."""
     out = _stateful_run(spark, base, "stream_status_counts", start_status_counts)
-    return spark.read.parquet(out).select("device_type", "status", "readings")
+    return read_latest_snapshot(spark, out).select("device_type", "status", "readings")
 
 
 def stream_daily_active_devices(spark: SparkSession, base: str) -> DataFrame:
     """Streaming per-day distinct-device estimates from sketches kept in state."""
     out = _stateful_run(spark, base, "stream_daily_active_devices", start_daily_active_devices)
-    return spark.read.parquet(out).select("event_date", "devices_est")
+    return read_latest_snapshot(spark, out).select("event_date", "devices_est")
 
 
 def stream_window_stats(spark: SparkSession, base: str) -> DataFrame:
