@@ -174,12 +174,15 @@ def ingest_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def compact_partitions(spark: SparkSession, table: str, target: str) -> DataFrame:
+def compact_partitions(
+    spark: SparkSession, table: str, target: str, file_bytes: int = COMPACT_FILE_BYTES
+) -> DataFrame:
     """Rewrite a readings table into ``target`` with few large files per partition.
 
-    Each (event_date, device_type) partition gets ceil(bytes / 128 MB) files,
-    measured from the sizes of its current files: rows are spread over that
-    many file slots by a hash and each slot is written by one task.  The new
+    Each (event_date, device_type) partition gets ceil(bytes / file_bytes)
+    files (128 MB by default), measured from the sizes of its current files:
+    rows are spread over that many file slots by a hash and each slot is
+    written by one task.  The new
     table goes to a separate folder, so readers of the old one never see a
     half-rewritten partition; switching readers to ``target`` is the commit.
     """
@@ -192,7 +195,7 @@ def compact_partitions(spark: SparkSession, table: str, target: str) -> DataFram
     sizes = files.groupBy(*READINGS_PARTITIONS).agg(
         F.greatest(
             F.lit(1).cast("long"),
-            F.ceil(F.sum("file_size") / F.lit(COMPACT_FILE_BYTES)),
+            F.ceil(F.sum("file_size") / F.lit(file_bytes)),
         ).alias("__files")
     )
     rows = read_readings(spark, table)

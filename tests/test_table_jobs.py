@@ -194,3 +194,24 @@ def test_published_folder_feeds_the_stream(spark, small, scratch):
     paths = ingestion.ingest_stream_to_end(spark, folder, f"{scratch}/tables")
     assert ingestion.read_readings(spark, paths.readings).count() == 1500
     assert ingestion.read_dead_letters(spark, paths.dead_letters).count() == 0
+
+
+def test_compaction_sizes_files_from_bytes(spark, small):
+    paths = ingestion._stream_run(spark, small, "compaction_size_test")
+    before = ingestion.read_readings(spark, paths.readings)
+    sizes = (
+        spark.read.schema(ingestion.READINGS_TABLE_SCHEMA)
+        .parquet(paths.readings)
+        .select("event_date", "device_type", "_metadata.file_path", "_metadata.file_size")
+        .distinct()
+        .groupBy("event_date", "device_type")
+        .agg(F.sum("file_size").alias("bytes"))
+        .toPandas()
+    )
+    target = f"{paths.readings}_small_files"
+    after = ingestion.compact_partitions(spark, paths.readings, target, file_bytes=4096)
+    assert _same_bag(before, after)
+    local = target.replace("file:", "")
+    for row in sizes.itertuples():
+        folder = f"{local}/event_date={row.event_date}/device_type={row.device_type}"
+        assert 1 <= len(glob.glob(f"{folder}/*.parquet")) <= math.ceil(row.bytes / 4096)
