@@ -80,16 +80,15 @@ class Items:
                 rows.setdefault(int(b - a), []).append((i, hashes[a:b]))
         for size, found in rows.items():
             self.sizes[size] = np.array([x[0] for x in found]), np.array([x[1] for x in found])
-        self.keys = {
-            size: [np.sort(window_keys(w, r)) for r in range(REPETITIONS)] for size, (_, w) in self.sizes.items()
-        }
-        self.order = {size: [np.argsort(window_keys(w, r)) for r in range(REPETITIONS)] for size, (_, w) in self.sizes.items()}
-        self.grams = {n: np.zeros(1 << 24, bool) for n in {self.gram(size) for size in self.sizes}}
+        keys = {size: [window_keys(w, r) for r in range(REPETITIONS)] for size, (_, w) in self.sizes.items()}
+        self.order = {size: [np.argsort(x) for x in found] for size, found in keys.items()}
+        self.keys = {size: [np.sort(x) for x in found] for size, found in keys.items()}
+        self.grams = {n: np.zeros(1 << 22, bool) for n in {self.gram(size) for size in self.sizes}}
         self.own: dict[int, np.ndarray] = {}
         for size, (_, w) in self.sizes.items():
             n = self.gram(size)
             self.own[size] = np.unique(np.concatenate([_grams(row, n) for row in w]))
-            self.grams[n][self.own[size] >> np.uint64(40)] = True
+            self.grams[n][self.own[size] >> np.uint64(42)] = True
 
     @staticmethod
     def gram(size: int) -> int:
@@ -105,7 +104,7 @@ class Items:
         hits = {}
         for n, seen in self.grams.items():
             grams = _grams(hashes, n)
-            places = np.flatnonzero(seen[grams >> np.uint64(40)])
+            places = np.flatnonzero(seen[grams >> np.uint64(42)])
             hits[n] = places, grams[places]
         for size, (ids, items) in self.sizes.items():
             edits, n = int(size * MAX_EDITS), self.gram(size)
@@ -163,10 +162,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.sparkSession.createDataFrame([], FOUND)
     for block in range(blocks):
         rows = numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        ids, texts = [r[0] for r in rows], [r[1] for r in rows]
+        known = docs.sparkSession.sparkContext.broadcast(Items([r[0] for r in rows], [r[1] for r in rows]))
 
-        def search(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts) -> Iterator[pa.RecordBatch]:
-            items = Items(ids, texts)
+        def search(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
+            items = known.value
             for batch in batches:
                 for at, part in text_slices(text_column(batch.column(1))):
                     hashes, _, _, bounds = words(part)
