@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.session import configure, new_run_dir
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -29,47 +29,35 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-def lowest(values: np.ndarray, width: int) -> np.ndarray:
-    """Place of the least value among the ``width`` values from each place on, the first of equals."""
-    n = len(values) - width + 1
-    blocks = -(-len(values) // width)
-    # Equal values are told apart by their place.
-    order = np.full(blocks * width, np.iinfo(np.uint64).max)
-    order[: len(values)] = values
-    blocks = order.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()[:n]
-    behind = np.minimum.accumulate(blocks, 1).ravel()[width - 1 : width - 1 + n]
-    least = np.minimum(ahead, behind)
-    new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    places = np.empty(n, np.int64)
-    for start, end in zip(new.tolist(), [*new[1:].tolist(), n]):
-        at, last = start + int(np.argmax(values[start : start + width] == least[start])), start
-        while at < end - 1:  # the same least value again, farther on
-            places[last : at + 1] = at
-            last = at + 1
-            at = last + int(np.argmax(values[last : last + width] == least[start]))
-        places[last:end] = at
-    return places
-
-
 def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All subsequences of at least ``width`` values, grouped by the place of their least value.
+    """All subsequences of at least ``width`` hashes, grouped by the place of their least one.
 
-    Returns arrays ``a``, ``c``, ``b``: the value at ``c`` is the first least one of every
+    Returns arrays ``a``, ``c``, ``b``: the hash at ``c`` is the first least one of every
     subsequence that begins in a..c and ends in c..b.  These are the nodes of
     the sequence's Cartesian tree that span ``width`` or more.  Every such node
-    is the least of some run of just ``width`` values, and so are its
-    ancestors, so the tree is built from those places alone.
+    is the least of some run of just ``width`` hashes, and so are its
+    ancestors, so the tree is built from those places alone.  The last bits of
+    a hash, as many as a place needs, do not count.
     """
-    if len(values) < width:
+    n = len(values) - width + 1
+    if n < 1:
         return (np.zeros(0, np.int64),) * 3
-    places = np.unique(lowest(values, width))
-    sought, size = values[places].tolist(), len(places)
+    bits = np.uint64(len(values).bit_length())
+    blocks = np.full((-(-len(values) // width), width), np.iinfo(np.uint64).max)
+    blocks.ravel()[: len(values)] = values >> bits << bits | np.arange(len(values), dtype=np.uint64)
+    # A run of ``width`` is the end of one block and the start of the next.
+    ahead = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()[:n]
+    least = np.minimum(ahead, np.minimum.accumulate(blocks, 1).ravel()[width - 1 : width - 1 + n])
+    # One place's runs follow each other.
+    least = least[np.concatenate([[True], least[1:] != least[:-1]])]
+    places = (least & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
+    sought, size = least.tolist(), len(places)
     before, after, stack = [-1] * size, [size] * size, []
     for i, value in enumerate(sought):
         while stack and sought[stack[-1]] > value:
             after[stack.pop()] = i
-        before[i] = stack[-1] if stack else -1
+        if stack:
+            before[i] = stack[-1]
         stack.append(i)
     ends = np.concatenate([places, [len(values), -1]])
     return ends[np.array(before)] + 1, places, ends[np.array(after)] - 1

@@ -68,7 +68,9 @@ def train(examples: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, n
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in text_slices(text_column(batch.column(2))):
-                row, feature = _unique(*_features(texts))
+                row, feature = _features(texts)
+                every = np.arange(len(texts))
+                row, feature = _unique(np.append(row, every), np.append(feature, np.full(len(texts), ALWAYS, np.uint64)))
                 bounds = np.searchsorted(row, np.arange(len(texts) + 1))
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(feature.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(
@@ -78,8 +80,9 @@ def train(examples: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, n
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen = FollowTheLeader(), []
         for batch in batches:
-            flat, bounds = batch.column("features").flatten().to_numpy(), np.cumsum([0, *batch.column("features").value_lengths().to_pylist()])
-            seen += [(np.union1d(flat[a:b], [ALWAYS]), y) for a, b, y in zip(bounds, bounds[1:], batch.column("label").to_pylist())]
+            lists = batch.column("features")
+            ends = np.cumsum(lists.value_lengths().to_numpy())
+            seen += zip(np.split(lists.flatten().to_numpy(), ends[:-1]), batch.column("label").to_pylist())
         for _ in range(PASSES):
             for features, label in seen:
                 model.learn(features, label)
