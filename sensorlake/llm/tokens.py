@@ -19,7 +19,9 @@ from sensorlake.llm.common import read_table, text_column, text_slices
 CUT = re.compile(r" (?=\S)")
 SPACE_RUN = r" [\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
-REMEMBERED = 500_000
+# The library's results are large, and few pieces beyond the most common recur.
+PIECES_AT_ONCE = 10_000
+REMEMBERED = 250_000
 LONGEST_REMEMBERED = 100
 
 
@@ -51,7 +53,10 @@ class PieceEncoder:
         at = np.fromiter((self.known.get(x, -1) for x in pieces), np.int64, len(pieces))
         new = np.flatnonzero(at < 0)
         if len(new):
-            encoded = [x.ids for x in self.tokenizer.encode_batch_fast([pieces[i] for i in new], add_special_tokens=False)]
+            encoded: list[list[int]] = []
+            for i in range(0, len(new), PIECES_AT_ONCE):
+                some = [pieces[i] for i in new[i : i + PIECES_AT_ONCE]]
+                encoded += [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             at[new] = len(self.lengths) + np.arange(len(new))
             self.known.update((pieces[i], int(at[i])) for i in new if len(pieces[i]) <= LONGEST_REMEMBERED)
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
