@@ -43,18 +43,6 @@ PAYLOAD_PARSE_SCHEMA = (
     "value variant, unit string, status string"
 )
 
-# The same six fields with their stored types.
-READING_SCHEMA = T.StructType(
-    [
-        T.StructField("device_id", T.StringType()),
-        T.StructField("device_type", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("unit", T.StringType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-
 # Columns of the readings table, in table order, and its partition columns.
 READINGS_COLUMNS = (
     "device_id",

@@ -87,13 +87,14 @@ def wrapped_payload(raw_json: Column | str) -> Column:
 def object_of_wrapped(raw_json: Column | str, wrapped: Column | str) -> Column:
     """The key map of a payload whose wrapped parse holds exactly one object.
 
-    The closing-brace test rejects text after the object that the bracket
-    wrapping lets through (such as a stray ``]``).
+    A stray ``]`` after the object closes the bracket and hides what follows
+    it, so text with a ``]`` must also be the value of a one-key object.
     """
     raw, wrapped = _col(raw_json), _col(wrapped)
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), utf8_text(raw), F.lit("}")))
     return F.when(
-        raw.rlike(r"\}\s*\z") & single,
+        raw.rlike(r"\}\s*\z") & single & (~raw.contains("]") | keyed.isNotNull()),
         F.try_variant_get(wrapped, "$[0]", "map<string,variant>"),
     )
 

@@ -70,7 +70,8 @@ def draw_readings(
     low, high, decimals = _by_type(0), _by_type(1), _by_type(2)
     scale = F.pow(F.lit(10.0), decimals)
     steps = F.round((high - low) * scale) + 1
-    value = low + F.floor(_draw(seed, "value") * steps) / scale
+    # One division of whole numbers gives the double nearest to the decimal.
+    value = (F.round(low * scale) + F.floor(_draw(seed, "value") * steps)) / scale
     status = F.element_at(
         F.array(*[F.lit(s) for s in STATUSES]),
         (F.floor(_draw(seed, "status") * F.lit(len(STATUSES))) + 1).cast("int"),

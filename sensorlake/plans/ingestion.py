@@ -31,7 +31,6 @@ from sensorlake.operators.messages import (
 )
 from sensorlake.session import configure, new_run_dir
 from sensorlake.sources.tables import (
-    is_file,
     message_stream,
     read_dead_letters,
     read_readings,
@@ -51,8 +50,6 @@ from sensorlake.streaming.upsert import read_upserted, start_keyed_upsert
 
 # Target size of one compacted file.
 COMPACT_FILE_BYTES = 128 * 1024 * 1024
-# Files one backfill micro-batch may add to a table partition.
-FILES_PER_PARTITION = 4
 
 
 def _topic_path(base: str) -> str:
@@ -64,15 +61,11 @@ def ingest_stream_to_end(
 ) -> IngestionPaths:
     """Run the streaming ingestion over everything landed under ``source`` and stop.
 
-    A topic landed as a single file is read by very few tasks, so its
-    micro-batches are spread over the cores before parsing.  Each micro-batch
-    adds at most ``FILES_PER_PARTITION`` files to a table partition.
+    Every task writes what it has read; compaction merges small files later.
     """
     paths = IngestionPaths.under(root)
-    tasks = spark.sparkContext.defaultParallelism if is_file(spark, source) else None
     queries = start_ingestion(
-        message_stream(spark, source), paths, trigger=run_to_end(), rule=rule, name=name,
-        spread=tasks, files_per_partition=FILES_PER_PARTITION,
+        message_stream(spark, source), paths, trigger=run_to_end(), rule=rule, name=name
     )
     await_all(queries)
     return paths

@@ -7,6 +7,8 @@ partial aggregate, so a hot key costs no more than any other key.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +77,6 @@ def approx_heavy_devices(
     spark: SparkSession,
     base: str,
     report_share: float = 0.0075,
-    max_reported: int = 200,
     stored: DataFrame | None = None,
 ) -> DataFrame:
     """Devices sending a large share of accepted readings, with estimated counts.
@@ -83,13 +84,14 @@ def approx_heavy_devices(
     One pass builds a frequent-items sketch and the total count.  Devices whose
     estimate reaches ``report_share`` of the total are reported: with the
     sketch's error bound this includes every device at 1% or more and none
-    under 0.5%.  ``max_reported`` only bounds the sketch's output list; at
-    most 1 / ``report_share`` devices can reach the share.
+    under 0.5%.  At most 1 / ``report_share`` devices can reach the share; the
+    sketch lists twice as many, for its estimates may lie too high.
     """
+    listed = min(HEAVY_ITEMS_TRACKED, 2 * math.ceil(1 / report_share))
     rows = readings(spark, base, keep=(), stored=stored)
     sketch = rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(device_id, {max_reported}, {HEAVY_ITEMS_TRACKED})").alias("top"),
+        F.expr(f"approx_top_k(device_id, {listed}, {HEAVY_ITEMS_TRACKED})").alias("top"),
     )
     items = sketch.select("n", F.explode("top").alias("t"))
     return items.where(F.col("t.count") >= F.col("n") * report_share).select(

@@ -82,7 +82,9 @@ def claim_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
     """Tie a checkpoint to its output path, refusing one owned by another path.
 
     A checkpoint reused for a different output would skip batch ids already
-    committed there and silently drop rows.
+    committed there and silently drop rows.  A new checkpoint for an output
+    that a stream has written before is refused too: its batches would be
+    numbered from 0 again, and the output skips the numbers it holds.
     """
     fs, owner = _hadoop_path(spark, f"{checkpoint.rstrip('/')}/{_OWNER_FILE}")
     target = output.rstrip("/")
@@ -100,6 +102,12 @@ def claim_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
                 f"checkpoint {checkpoint} belongs to output {recorded}, not {target}"
             )
         return
+    written_fs, written = _hadoop_path(spark, f"{target}/_spark_metadata")
+    if written_fs.exists(written):
+        raise ValueError(
+            f"output {output} was written with another checkpoint than {checkpoint}; "
+            "a new one would lose rows"
+        )
     out = fs.create(owner, False)
     try:
         out.write(bytearray(target.encode("utf-8")))
@@ -107,11 +115,6 @@ def claim_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
         out.close()
 
 
-def _slotted(df: DataFrame, partitions, slots: int) -> DataFrame:
-    slot = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(slots))
-    return df.repartition(*[F.col(c) for c in partitions], slot)
-
-
 def start_ingestion(
     messages: DataFrame,
     paths: IngestionPaths,
@@ -119,7 +122,6 @@ def start_ingestion(
     rule: str = "gate",
     name: str = "ingest",
     spread: int | None = None,
-    files_per_partition: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the readings query and the dead-letter query on one message stream.
 
@@ -128,10 +130,6 @@ def start_ingestion(
     the source independently, so each resumes from its own checkpoint.
     ``spread`` redistributes each micro-batch over that many tasks before
     parsing; use it only for sources with fewer partitions than cores.
-    ``files_per_partition`` caps the files each micro-batch adds to one table
-    partition: rows are grouped by partition and a hash slot before writing,
-    so a partition is written by at most that many tasks (by default every
-    task writes its own file into every partition it holds rows for).
     """
     spark = messages.sparkSession
     check_paths(paths)
@@ -144,9 +142,6 @@ def start_ingestion(
     parsed = parse_messages(source)
     readings = readings_table(accepted_rows(parsed, rule))
     dead = dead_letter_table(rejected_rows(parsed, rule))
-    if files_per_partition:
-        readings = _slotted(readings, READINGS_PARTITIONS, files_per_partition)
-        dead = _slotted(dead, DEAD_LETTER_PARTITIONS, files_per_partition)
     good = write_partitioned_stream(
         readings,
         paths.readings,
@@ -178,10 +173,11 @@ def await_all(queries: tuple[StreamingQuery, ...] | list[StreamingQuery]) -> Non
     queries = list(queries)
     try:
         while True:
+            # Activity is read first, so a query that fails in between is still seen.
+            active = [q for q in queries if q.isActive]
             for q in queries:
                 if q.exception() is not None:
                     raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
-            active = [q for q in queries if q.isActive]
             if not active:
                 return
             active[0].awaitTermination(1)
