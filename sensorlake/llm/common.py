@@ -13,12 +13,19 @@ from sensorlake.session import configure, new_run_dir
 SLICE_BYTES = 4_000_000
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send Python few rows at a time: documents are long, and a worker holds a whole batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    small_batches(spark)
     return configure(spark).read.parquet(f"{base}/{name}.parquet")
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write a table to the shared folder and read it back, so later passes survive lost executors."""
+    small_batches(df.sparkSession)
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,7 +21,7 @@ SPACE_RUN = r" [\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2
 
 # The library's results are large, and few pieces beyond the most common recur.
 PIECES_AT_ONCE = 10_000
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 LONGEST_REMEMBERED = 100
 
 
