@@ -92,7 +92,7 @@ def object_of_wrapped(raw_json: Column | str, wrapped: Column | str) -> Column:
     """
     raw, wrapped = _col(raw_json), _col(wrapped)
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), utf8_text(raw), F.lit("}")))
+    keyed = F.json_object_keys(F.concat(F.lit('{"v":'), utf8_text(raw), F.lit("}")))
     return F.when(
         raw.rlike(r"\}\s*\z") & single & (~raw.contains("]") | keyed.isNotNull()),
         F.try_variant_get(wrapped, "$[0]", "map<string,variant>"),
