@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorlake.contract import MESSAGE_SCHEMA
 from sensorlake.sources.tables import message_stream, read_dead_letters, read_readings
 from sensorlake.streaming.ingest import (
+    claim_checkpoint,
     IngestionPaths,
     await_all,
     check_paths,
@@ -92,6 +93,13 @@ def test_checkpoint_belongs_to_its_output(spark, scratch):
         start_ingestion(message_stream(spark, landing), other, run_to_end())
 
 
+def test_a_new_checkpoint_over_a_written_table_is_refused(spark, scratch):
+    table = os.path.join(scratch, "table")
+    os.makedirs(os.path.join(table, "_spark_metadata"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        claim_checkpoint(spark, os.path.join(scratch, "fresh"), table)
+
+
 def test_overlapping_paths_are_refused():
     with pytest.raises(ValueError, match="overlaps"):
         check_paths(IngestionPaths("/x/t", "/x/t/_ck", "/x/d", "/x/d_ck"))
