@@ -19,10 +19,13 @@ from sensorlake.llm.common import read_table, text_column, text_slices
 CUT = re.compile(r" (?=\S)")
 SPACE_RUN = r" [\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
-# The library's results are large, and few pieces beyond the most common recur.
-PIECES_AT_ONCE = 10_000
-REMEMBERED = 150_000
-LONGEST_REMEMBERED = 100
+# New pieces are encoded many to a text, and few such texts at a time, as the
+# library's results are large.
+PIECES_IN_A_TEXT = 1000
+TEXTS_AT_ONCE = 50
+# Pieces remembered, and bytes of these with their ids; beyond, all are forgotten.
+REMEMBERED = 1_000_000
+REMEMBERED_BYTES = 64_000_000
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -41,33 +44,65 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         before = self.tokenizer.pre_tokenizer
-        self.cuts = self.tokenizer.normalizer is None and type(before).__name__ == "ByteLevel" and not before.add_prefix_space
-        self.known: dict[str, int] = {}
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.cuts = (
+            self.tokenizer.normalizer is None
+            and type(before).__name__ == "ByteLevel"
+            and not before.add_prefix_space
+            and not any(x.lstrip or x.rstrip or x.single_word or " " in x.content for x in added.values())
+        )
+        # Bytes that each id stands for: a byte-level token has one character for each.
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.widths[i] = len(added[i].content.encode()) if i in added else len(token)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _places(self, pieces: list[str]) -> np.ndarray:
-        """Where each piece stands in ``lengths``."""
-        if len(self.known) > REMEMBERED or len(self.lengths) > 2 * REMEMBERED:
-            self.known, self.lengths, self.ids = {}, self.lengths[:0], self.ids[:0]
-        at = np.fromiter((self.known.get(x, -1) for x in pieces), np.int64, len(pieces))
+    def _encoded(self, pieces: pa.Array, joined: int) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each piece, and all ids.
+
+        The first ``joined`` pieces begin at safe places, so they are encoded
+        many to a text; where each ends is known by its bytes.
+        """
+        offsets = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1, pieces.offset * 8)
+        starts = offsets[np.concatenate([np.arange(0, joined, PIECES_IN_A_TEXT), np.arange(joined, len(offsets))])]
+        texts = pa.Array.from_buffers(pieces.type, len(starts) - 1, [None, pa.py_buffer(starts), pieces.buffers()[2]])
+        found = [np.zeros(0, np.uint32)]
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts.slice(i, TEXTS_AT_ONCE).to_pylist()
+            found += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        ids = np.concatenate(found)
+        if not joined:
+            return np.fromiter(map(len, found[1:]), np.int64, len(texts)), ids
+        ends = np.concatenate([[0], np.cumsum(self.widths[ids])])
+        last = np.searchsorted(ends, offsets - offsets[0])
+        if last[-1] != len(ids) or (ends[last] != offsets - offsets[0]).any():
+            return self._encoded(pieces, 0)
+        return np.diff(last), ids
+
+    def _places(self, pieces: pa.Array, joined: int = 0) -> np.ndarray:
+        """Where each piece stands in ``lengths``; the first ``joined`` begin with a space."""
+        if len(self.known) > REMEMBERED or self.known.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        at = pc.index_in(pieces, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
         new = np.flatnonzero(at < 0)
         if len(new):
-            encoded: list[list[int]] = []
-            for i in range(0, len(new), PIECES_AT_ONCE):
-                some = [pieces[i] for i in new[i : i + PIECES_AT_ONCE]]
-                encoded += [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            at[new] = len(self.lengths) + np.arange(len(new))
-            self.known.update((pieces[i], int(at[i])) for i in new if len(pieces[i]) <= LONGEST_REMEMBERED)
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            flat = np.fromiter((i for x in encoded for i in x), np.uint32, int(lengths.sum()))
-            self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, flat])
+            at[new] = len(self.known) + np.arange(len(new))
+            added = pieces.take(pa.array(new))
+            lengths, ids = self._encoded(added, int(np.searchsorted(new, joined)))
+            self.known = pa.concat_arrays([self.known, added])
+            self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, ids])
         return at
 
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Places of all pieces in order, and each text's first piece."""
         if not self.cuts:
-            return self._places(texts.to_pylist()), np.arange(len(texts) + 1)
+            return self._places(texts), np.arange(len(texts) + 1)
         if pc.any(pc.match_substring_regex(texts, SPACE_RUN)).as_py():
             parts = pa.array([CUT.split(x) for x in texts.to_pylist()], pa.large_list(pa.large_string()))
         else:
@@ -77,9 +112,10 @@ class PieceEncoder:
         coded = flat.dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
         starts = bounds[:-1]
-        firsts = flat.take(pa.array(starts)).to_pylist()
+        firsts = flat.take(pa.array(starts))
         codes[starts] = len(coded.dictionary) + np.arange(len(starts))
-        return self._places([f" {x}" for x in coded.dictionary.to_pylist()] + firsts)[codes], bounds
+        later = pc.binary_join_element_wise(pa.scalar("", coded.dictionary.type), coded.dictionary, pa.scalar(" ", coded.dictionary.type))
+        return self._places(pa.concat_arrays([later, firsts]), len(later))[codes], bounds
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text."""
