@@ -25,6 +25,7 @@ DEFAULT_START = "2026-03-01T00:00:00Z"
 READINGS_PER_DEVICE = 25
 GAP_MICROS = 1_250_000
 JITTER_MICROS = 750_000
+NUMBERING_BUCKETS = 1024
 
 
 def _draw(seed: int, field: str) -> Column:
@@ -46,13 +47,22 @@ def _start_micros(start: str) -> int:
 
 
 def numbered_devices(catalogue: DataFrame) -> DataFrame:
-    """Catalogue devices with a dense ``device_index`` in device-id order.
+    """Catalogue devices with a dense ``device_index``, the same on every run.
 
-    The numbering runs in one task; the catalogue is bounded by the size of
-    the fleet, not by message volume.
+    Devices are numbered within hash buckets, and each bucket starts where the
+    ones before it end, so no task sees the whole catalogue.
     """
-    return catalogue.select("device_id", "device_type").withColumn(
-        "device_index", F.row_number().over(Window.orderBy("device_id")) - 1
+    spread = catalogue.select("device_id", "device_type").withColumn(
+        "__bucket", F.pmod(F.xxhash64("device_id"), F.lit(NUMBERING_BUCKETS))
+    )
+    counts = spread.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    through = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    firsts = counts.select("__bucket", (F.sum("__n").over(through) - F.col("__n")).alias("__first"))
+    inside = F.row_number().over(Window.partitionBy("__bucket").orderBy("device_id", "device_type"))
+    return (
+        spread.withColumn("__place", inside - 1)
+        .join(firsts, "__bucket")
+        .select("device_id", "device_type", (F.col("__first") + F.col("__place")).alias("device_index"))
     )
 
 

@@ -242,18 +242,27 @@ def partition_inventory(
     )
 
 
-def replay_dead_letters(spark: SparkSession, base: str) -> DataFrame:
-    """Dead letters that pass today's gate, appended to a readings table.
+def move_passing(dead: DataFrame, readings: str, remaining: str) -> None:
+    """Move dead letters that pass today's gate into the table at ``readings``.
 
-    Rows that still fail stay in the dead-letter table, which is not changed.
+    Rows that still fail are written unchanged to ``remaining``, a new folder
+    that takes the place of the dead-letter table.  It is written first, so
+    after a failure the old table and the readings still hold every row once.
     """
+    parsed = parse_text(dead)
+    clustered_for_write(rejected_rows(parsed).select(*dead.columns), DEAD_LETTER_PARTITIONS).write.mode(
+        "errorifexists"
+    ).partitionBy(*DEAD_LETTER_PARTITIONS).parquet(remaining)
+    clustered_for_write(readings_table(accepted_rows(parsed)), READINGS_PARTITIONS).write.mode(
+        "append"
+    ).partitionBy(*READINGS_PARTITIONS).parquet(readings)
+
+
+def replay_dead_letters(spark: SparkSession, base: str) -> DataFrame:
+    """Readings from dead letters that pass today's gate; the others form the new dead-letter table."""
     configure(spark)
-    dead = read_table(spark, base, "dead_letters").select("raw_json")
-    passing = readings_table(accepted_rows(parse_text(spread(dead))))
     root = new_run_dir(spark, "replay_dead_letters")
-    clustered_for_write(passing, READINGS_PARTITIONS).write.mode("append").partitionBy(
-        *READINGS_PARTITIONS
-    ).parquet(f"{root}/readings")
+    move_passing(spread(read_table(spark, base, "dead_letters")), f"{root}/readings", f"{root}/dead_letters")
     return read_readings(spark, f"{root}/readings")
 
 

@@ -13,6 +13,7 @@ from sensorlake.contract import READINGS_COLUMNS
 from sensorlake.functions.checks import contract_errors
 from sensorlake.operators.messages import accepted_rows, parse_messages, parse_text
 from sensorlake.plans import generation, ingestion, learning, sketches, telemetry
+from sensorlake.sources.tables import kafka_message_stream, read_dead_letters, read_readings, write_kafka
 
 
 @pytest.fixture(scope="module")
@@ -215,3 +216,70 @@ def test_compaction_sizes_files_from_bytes(spark, small):
     for row in sizes.itertuples():
         folder = f"{local}/event_date={row.event_date}/device_type={row.device_type}"
         assert 1 <= len(glob.glob(f"{folder}/*.parquet")) <= math.ceil(row.bytes / 4096)
+
+
+def test_replay_moves_passing_dead_letters(spark, small, scratch):
+    dead = spark.read.parquet(f"{small}/dead_letters.parquet")
+    first, second, readings = f"{scratch}/dead_1", f"{scratch}/dead_2", f"{scratch}/readings"
+    ingestion.move_passing(dead, readings, first)
+    left = read_dead_letters(spark, first)
+    passing = accepted_rows(parse_text(dead))
+    stored = read_readings(spark, readings).count()
+    assert stored == passing.count() > 0
+    assert _same_bag(left, dead.select(*left.columns).exceptAll(passing.select(*left.columns)))
+    ingestion.move_passing(left, readings, second)
+    assert read_readings(spark, readings).count() == stored
+    assert _same_bag(read_dead_letters(spark, second), left)
+
+
+def test_device_numbers_are_dense(spark, small):
+    devices = spark.read.parquet(f"{small}/devices.parquet")
+    numbers = sorted(r.device_index for r in generation.numbered_devices(devices).collect())
+    assert numbers == list(range(devices.count()))
+
+
+class _Recorder:
+    """Stands in for a reader or writer whose connector is not installed; keeps format and options."""
+
+    def __init__(self):
+        self.options, self.kind = {}, None
+
+    def format(self, kind):
+        self.kind = kind
+        return self
+
+    def option(self, key, value):
+        self.options[key] = value
+        return self
+
+    def load(self):
+        return self
+
+    def selectExpr(self, *columns):
+        self.columns = columns
+        return self
+
+    def select(self, *columns):
+        self.columns = columns
+        return self
+
+    def save(self):
+        self.saved = True
+
+    readStream = write = property(lambda self: self)
+
+
+def test_kafka_options():
+    source = kafka_message_stream(_Recorder(), "b1:9092,b2:9092", "readings", "earliest", 500, {"failOnDataLoss": "false"})
+    assert source.kind == "kafka"
+    assert source.options == {
+        "kafka.bootstrap.servers": "b1:9092,b2:9092",
+        "subscribe": "readings",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+        "failOnDataLoss": "false",
+    }
+    sink = _Recorder()
+    write_kafka(sink, "b1:9092", "readings")
+    assert (sink.kind, sink.columns, sink.saved) == ("kafka", ("value",), True)
+    assert sink.options == {"kafka.bootstrap.servers": "b1:9092", "topic": "readings"}
