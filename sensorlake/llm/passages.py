@@ -78,7 +78,10 @@ def signatures(values: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.
         starts = np.union1d(lo, lo2)
         i, j = np.searchsorted(lo, starts, "right") - 1, np.searchsorted(lo2, starts, "right") - 1
         ends = np.append(starts[1:], len(values) - width + 1) - 1
-        yield mixed(x[i] * np.uint64(3) + y[j] + np.uint64(r)), c[i], starts, ends
+        keys = mixed(x[i] * np.uint64(3) + y[j] + np.uint64(r))
+        # Text that repeats itself has one key at place after place: a single run.
+        new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        yield keys[new], c[i][new], starts[new], ends[np.append(new[1:], len(keys)) - 1]
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
