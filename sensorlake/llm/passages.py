@@ -153,14 +153,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
 
     def cut(texts: pa.Array, lo: pa.Array, hi: pa.Array) -> pa.Array:
-        texts, rows = text_column(texts), []
-        lo, hi = lo.to_numpy(), hi.to_numpy()
-        for at, part in text_slices(texts):
+        # A text comes once for each of its pairs, and is hashed once.
+        coded = text_column(texts).dictionary_encode()
+        codes = coded.indices.to_numpy()
+        order = np.argsort(codes, kind="stable")
+        rows_of = np.searchsorted(codes[order], np.arange(len(coded.dictionary) + 1))
+        lo, hi, rows = lo.to_numpy(), hi.to_numpy(), [b""] * len(texts)
+        for at, part in text_slices(coded.dictionary):
             hashes, _, _, bounds = words(part)
-            for i in range(len(part)):
-                values = shingles(hashes[bounds[i] : bounds[i + 1]])
-                # An insertion may move the other side's words.
-                rows.append(values[max(0, lo[at + i] - WIDTH // 4) : max(0, hi[at + i] + WIDTH + WIDTH // 4)].tobytes())
+            for text in range(len(part)):
+                values = shingles(hashes[bounds[text] : bounds[text + 1]])
+                for i in order[rows_of[at + text] : rows_of[at + text + 1]]:
+                    # An insertion may move the other side's words.
+                    rows[i] = values[max(0, lo[i] - WIDTH // 4) : max(0, hi[i] + WIDTH + WIDTH // 4)].tobytes()
         return pa.array(rows, pa.binary())
 
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
