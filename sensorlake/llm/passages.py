@@ -17,6 +17,9 @@ SHINGLE = 5
 PASSAGE_WORDS = 50
 WIDTH = PASSAGE_WORDS - SHINGLE + 1
 SIMILARITY = 0.8
+# Shingles that two windows of that similarity have in common.
+LEAST = int(np.ceil(2 * WIDTH * SIMILARITY / (1 + SIMILARITY) - 1e-9))
+SLACK = WIDTH // 4
 # Min-hashes are used two by two: subsequences meet if both agree.
 HASHES = 6
 WINDOW = "key long, doc long, place long, lo long, hi long, other long, other_place long"
@@ -84,8 +87,11 @@ def signatures(values: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.
         yield keys[new], c[i][new], starts[new], ends[np.append(new[1:], len(keys)) - 1]
 
 
-def _candidates(docs: DataFrame) -> DataFrame:
-    """Pairs of documents with a run of shingles under one key, and where the runs lie."""
+def _met(docs: DataFrame) -> DataFrame:
+    """Runs of shingles of which the key is met elsewhere too, each with the first run under its key.
+
+    Within a slice of text, runs come with the first run there, and only that one with the first of all.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,90 +109,179 @@ def _candidates(docs: DataFrame) -> DataFrame:
                 _, first, which = np.unique(key, return_index=True, return_inverse=True)
                 first = first[which]
                 again = first != np.arange(len(key))
-                keep = ~again | (doc != doc[first])
-                key = np.where(again, mixed(doc.astype(np.uint64) + key), key).view(np.int64)
+                task = np.where(again, mixed(doc.astype(np.uint64) + key), key).view(np.int64)
                 other, other_place = pa.array(doc[first], mask=~again), pa.array(place[first], mask=~again)
-                columns = [*map(pa.array, (key, doc, place, lo, hi)), other, other_place]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "doc", "place", "lo", "hi", "other", "other_place"]).filter(pa.array(keep))
+                columns = [*map(pa.array, (task, key.view(np.int64), doc, place, lo, hi)), other, other_place]
+                yield pa.RecordBatch.from_arrays(columns, ["task", "key", "doc", "place", "lo", "hi", "other", "other_place"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            key, doc, place, lo, hi = (batch.column(i).to_numpy() for i in range(5))
-            linked = batch.column(5).is_valid().to_numpy(zero_copy_only=False)
-            other, shift = (batch.column(i).fill_null(0).to_numpy().copy() for i in (5, 6))
+            task, key, doc, place, lo, hi = (batch.column(i).to_numpy() for i in range(6))
+            linked = batch.column(6).is_valid().to_numpy(zero_copy_only=False)
+            other, other_place = (batch.column(i).fill_null(0).to_numpy().copy() for i in (6, 7))
             own = np.flatnonzero(~linked)
             if len(own):
                 new = np.concatenate([[last is None or key[own[0]] != last[0]], key[own[1:]] != key[own[:-1]]])
                 head = np.maximum.accumulate(np.where(new, np.arange(len(own)), -1))
                 inside = head >= 0
                 other[own] = np.where(inside, doc[own[head]], last[1] if last else 0)
-                shift[own] = np.where(inside, place[own[head]], last[2] if last else 0)
-                last = key[own[-1]], other[own[-1]], shift[own[-1]]
-            apart = other != doc
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x[apart]) for x in (doc, other, place - shift, lo, hi)], ["doc", "other", "shift", "lo", "hi"]
-            )
-
-    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(windows, WINDOW)
+                other_place[own] = np.where(inside, place[own[head]], last[2] if last else 0)
+                last = key[own[-1]], other[own[-1]], other_place[own[-1]]
+            apart = (other != doc) | (other_place != place)
+            columns = [pa.array(x[apart]) for x in (key, doc, place, lo, hi, other, other_place)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc", "place", "lo", "hi", "other", "other_place"])
+
+    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(windows, f"task long, {WINDOW}")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = found.repartition(parts, "key").sortWithinPartitions("key", "doc", "lo").mapInArrow(
-        meet, "doc long, other long, shift long, lo long, hi long"
-    )
-    return pairs.groupBy("doc", "other", "shift").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    return found.repartition(parts, "task").sortWithinPartitions("task", "doc", "lo").mapInArrow(meet, WINDOW)
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Passages of 50 words or more that a document shares with another one.
+def _cut(texts: pa.Array, lo: pa.Array, hi: pa.Array) -> pa.Array:
+    """The shingles of each text's runs that begin in ``lo`` to ``hi``, and a few around them."""
+    # A text comes once for each of its runs, and is hashed once.
+    coded = text_column(texts).dictionary_encode()
+    codes = coded.indices.to_numpy()
+    order = np.argsort(codes, kind="stable")
+    rows_of = np.searchsorted(codes[order], np.arange(len(coded.dictionary) + 1))
+    lo, hi, rows = lo.to_numpy(), hi.to_numpy(), [b""] * len(texts)
+    for at, part in text_slices(coded.dictionary):
+        hashes, _, _, bounds = words(part)
+        for text in range(len(part)):
+            values = shingles(hashes[bounds[text] : bounds[text + 1]])
+            for i in order[rows_of[at + text] : rows_of[at + text + 1]]:
+                # An insertion may move the other side's words.
+                rows[i] = values[max(0, lo[i] - SLACK) : max(0, hi[i] + WIDTH + SLACK)].tobytes()
+    return pa.array(rows, pa.binary())
 
-    Returns ``doc_id``, ``other_id``, ``start_word``, ``n_words`` and
-    ``component_id``, the smallest document reachable by such links.  Passages
-    match if the sets of their five-word shingles have a similarity of 0.8 or
-    more; case and punctuation do not count.  Documents whose runs of shingles
-    share two min-hashes are compared exactly; those under one key are linked
-    with the first of them and not with each other.  Shorter and null texts and rows without a
-    ``doc_id`` have no passages; a ``doc_id`` must not repeat.
-    """
-    pairs = stored(_candidates(docs).withColumn("id", F.monotonically_increasing_id()), "passage_pairs")
+
+def _with_parts(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the shingles of each run of ``doc_id``, ``lo``, ``hi`` as ``part``."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return runs.join(texts, "doc_id").withColumn("part", F.arrow_udf(_cut, "binary")("text", "lo", "hi")).drop("text")
+
+
+def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add to ``id``, ``doc``, ``other``, ``shift``, ``lo``, ``hi`` where matching windows of ``doc`` begin, as ``first`` and ``last``."""
     sides = pairs.select("id", F.lit(0).alias("side"), F.col("doc").alias("doc_id"), "lo", "hi").unionByName(
         pairs.select("id", F.lit(1).alias("side"), F.col("other").alias("doc_id"), F.expr("lo - shift").alias("lo"), F.expr("hi - shift").alias("hi"))
     )
 
-    def cut(texts: pa.Array, lo: pa.Array, hi: pa.Array) -> pa.Array:
-        # A text comes once for each of its pairs, and is hashed once.
-        coded = text_column(texts).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        order = np.argsort(codes, kind="stable")
-        rows_of = np.searchsorted(codes[order], np.arange(len(coded.dictionary) + 1))
-        lo, hi, rows = lo.to_numpy(), hi.to_numpy(), [b""] * len(texts)
-        for at, part in text_slices(coded.dictionary):
-            hashes, _, _, bounds = words(part)
-            for text in range(len(part)):
-                values = shingles(hashes[bounds[text] : bounds[text + 1]])
-                for i in order[rows_of[at + text] : rows_of[at + text + 1]]:
-                    # An insertion may move the other side's words.
-                    rows[i] = values[max(0, lo[i] - WIDTH // 4) : max(0, hi[i] + WIDTH + WIDTH // 4)].tobytes()
-        return pa.array(rows, pa.binary())
-
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         rows = []
-        least = int(np.ceil(2 * WIDTH * SIMILARITY / (1 + SIMILARITY) - 1e-9))
         for a, b in zip(left, right):
             a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
             common = np.concatenate([[0], np.cumsum(np.isin(a, b))])
-            good = np.flatnonzero(common[WIDTH:] - common[:-WIDTH] >= least) if len(a) >= WIDTH else ()
+            good = np.flatnonzero(common[WIDTH:] - common[:-WIDTH] >= LEAST) if len(a) >= WIDTH else ()
             rows.append({"first": int(good[0]), "last": int(good[-1])} if len(good) else None)
         return pa.array(rows, pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    cuts = sides.join(texts, "doc_id").select("id", "side", F.arrow_udf(cut, "binary")("text", "lo", "hi").alias("part"))
-    both = cuts.groupBy("id").agg(F.max(F.when(F.col("side") == 0, F.col("part"))).alias("a"), F.max(F.when(F.col("side") == 1, F.col("part"))).alias("b"))
+    both = _with_parts(docs, sides).groupBy("id").agg(
+        F.max(F.when(F.col("side") == 0, F.col("part"))).alias("a"), F.max(F.when(F.col("side") == 1, F.col("part"))).alias("b")
+    )
     found = both.select("id", F.arrow_udf(compare, "first long, last long")("a", "b").alias("match")).where("match IS NOT NULL")
+    begin = F.greatest(F.lit(0), F.col("lo") - SLACK)
+    return pairs.join(found, "id").select(
+        "doc", "other", "shift", (begin + F.col("match.first")).alias("first"), (begin + F.col("match.last")).alias("last")
+    )
+
+
+def _pairs(met: DataFrame, job: str) -> DataFrame:
+    """Pairs of documents at one shift, and from where to where their runs begin."""
+    grouped = met.where("doc != other").groupBy("doc", "other", F.expr("place - other_place").alias("shift")).agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
+    return stored(grouped.withColumn("id", F.monotonically_increasing_id()), job)
+
+
+def link_group(docs: np.ndarray, parts: list[bytes]) -> list[tuple[int, int]]:
+    """Rows of one key to link so that all of them with a matching window are connected.
+
+    Each row is compared with all before it; of the rows it matches, one of
+    each class that is not yet connected gets a link.
+    """
+    links, distinct, same = [], {}, []
+    for i, part in enumerate(parts):
+        if (first := distinct.setdefault(part, i)) == i:
+            same.append(i)
+        elif len(part) >= 8 * WIDTH and docs[i] != docs[first]:
+            links.append((i, first))
+    rows = [np.frombuffer(parts[i], np.uint64) for i in same]
+    ends = np.cumsum([len(x) for x in rows])
+    values, group = np.concatenate(rows), np.arange(len(rows))
+    owner = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
+    for i in range(1, len(rows)):
+        before = int(ends[i - 1])
+        common = np.concatenate([[0], np.cumsum(np.isin(values[:before], rows[i]))])
+        good = np.flatnonzero(common[WIDTH:] - common[:-WIDTH] >= LEAST)
+        # A window lies within one row.
+        for j in np.unique(owner[good[owner[good] == owner[good + WIDTH - 1]]]).tolist():
+            if group[i] != group[j] and docs[same[i]] != docs[same[j]]:
+                links.append((same[i], same[j]))
+                group[group == group[i]] = group[j]
+    return links
+
+
+def _regrouped(docs: DataFrame, met: DataFrame, matches: DataFrame) -> DataFrame:
+    """Under keys where a run does not match the first one, the runs that match each other."""
+    shift = F.expr("place - other_place")
+    known = matches.select("doc", "other", "shift", "first", "last")
+    tried = met.where("doc != other").withColumn("shift", shift)
+    near = (tried["lo"] < known["last"] + WIDTH) & (known["first"] < tried["hi"] + WIDTH)
+    failed = tried.join(known, (tried["doc"] == known["doc"]) & (tried["other"] == known["other"]) & (tried["shift"] == known["shift"]) & near, "left_anti")
+    rows = met.join(failed.select("key").distinct(), "key", "left_semi")
+    heads = rows.select(
+        "key", F.col("other").alias("doc_id"), F.col("other_place").alias("place"),
+        F.greatest(F.lit(0), F.col("other_place") - WIDTH + 1).alias("lo"), F.col("other_place").alias("hi"),
+    ).distinct()
+    own = rows.select("key", F.col("doc").alias("doc_id"), "place", "lo", "hi").join(heads.select("key", "doc_id", "place"), ["key", "doc_id", "place"], "left_anti")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def groups() -> Iterator[pa.Table]:
+            held: list[pa.RecordBatch] = []
+            for batch in batches:
+                keys = batch.column(0).to_numpy()
+                cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+                for a, b in zip(cuts, cuts[1:]):
+                    if held and a < b and held[0].column(0)[0].as_py() != keys[a]:
+                        yield pa.Table.from_batches(held)
+                        held = []
+                    if a < b:
+                        held.append(batch.slice(a, b - a))
+            if held:
+                yield pa.Table.from_batches(held)
+
+        for rows in groups():
+            doc = rows["doc_id"].to_numpy()
+            if len(links := link_group(doc, rows["part"].to_pylist())):
+                i, j = np.array(links).T
+                key, place, lo, hi = (rows[x].to_numpy() for x in ("key", "place", "lo", "hi"))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key[i], doc[i], place[i], lo[i], hi[i], doc[j], place[j])], ["key", "doc", "place", "lo", "hi", "other", "other_place"])
+
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = _with_parts(docs, heads.unionByName(own)).select("key", "doc_id", "place", "lo", "hi", "part")
+    return cut.repartition(parts, "key").sortWithinPartitions("key", "doc_id", "place").mapInArrow(link, WINDOW)
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one.
+
+    Returns ``doc_id``, ``other_id``, ``start_word``, ``n_words`` and
+    ``component_id``, the smallest document reachable by such links.  Passages
+    match if the sets of their five-word shingles have a similarity of 0.8 or
+    more; case and punctuation do not count.  Runs of shingles that share two
+    min-hashes are compared exactly with the first of them; where one does not
+    match it, all of them are compared with each other.  Links connect all that
+    match, so a document need not be listed with each of its likes.  Shorter and null texts and rows without a
+    ``doc_id`` have no passages; a ``doc_id`` must not repeat.
+    """
+    met = stored(_met(docs), "passage_runs")
+    matches = stored(_compared(docs, _pairs(met, "passage_pairs")), "passage_matches")
+    more = _compared(docs, _pairs(_regrouped(docs, met, matches), "passage_more_pairs"))
     links = stored(
-        pairs.join(found, "id").select(
-            F.col("doc").alias("doc_id"), F.col("other").alias("other_id"),
-            (F.greatest(F.lit(0), F.col("lo") - WIDTH // 4) + F.col("match.first")).alias("start_word"),
-            (F.col("match.last") - F.col("match.first") + PASSAGE_WORDS).alias("n_words"),
+        matches.unionByName(more).distinct().select(
+            F.col("doc").alias("doc_id"), F.col("other").alias("other_id"), F.col("first").alias("start_word"),
+            (F.col("last") - F.col("first") + PASSAGE_WORDS).alias("n_words"),
         ),
         "passage_links",
     )
