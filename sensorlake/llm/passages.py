@@ -162,7 +162,10 @@ def _with_parts(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add to ``id``, ``doc``, ``other``, ``shift``, ``lo``, ``hi`` where matching windows of ``doc`` begin, as ``first`` and ``last``."""
+    """Add to ``id``, ``doc``, ``other``, ``shift``, ``lo``, ``hi`` where matching windows of ``doc`` begin.
+
+    Each unbroken run of them is a row, from ``first`` to ``last``.
+    """
     sides = pairs.select("id", F.lit(0).alias("side"), F.col("doc").alias("doc_id"), "lo", "hi").unionByName(
         pairs.select("id", F.lit(1).alias("side"), F.col("other").alias("doc_id"), F.expr("lo - shift").alias("lo"), F.expr("hi - shift").alias("hi"))
     )
@@ -173,13 +176,15 @@ def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
             common = np.concatenate([[0], np.cumsum(np.isin(a, b))])
             good = np.flatnonzero(common[WIDTH:] - common[:-WIDTH] >= LEAST) if len(a) >= WIDTH else ()
-            rows.append({"first": int(good[0]), "last": int(good[-1])} if len(good) else None)
-        return pa.array(rows, pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+            # A window that does not match ends a passage.
+            runs = np.split(good, np.flatnonzero(np.diff(good) > 1) + 1) if len(good) else ()
+            rows.append([{"first": int(x[0]), "last": int(x[-1])} for x in runs])
+        return pa.array(rows, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))
 
     both = _with_parts(docs, sides).groupBy("id").agg(
         F.max(F.when(F.col("side") == 0, F.col("part"))).alias("a"), F.max(F.when(F.col("side") == 1, F.col("part"))).alias("b")
     )
-    found = both.select("id", F.arrow_udf(compare, "first long, last long")("a", "b").alias("match")).where("match IS NOT NULL")
+    found = both.select("id", F.explode(F.arrow_udf(compare, "array<struct<first:long,last:long>>")("a", "b")).alias("match"))
     begin = F.greatest(F.lit(0), F.col("lo") - SLACK)
     return pairs.join(found, "id").select(
         "doc", "other", "shift", (begin + F.col("match.first")).alias("first"), (begin + F.col("match.last")).alias("last")
@@ -269,7 +274,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``other_id``, ``start_word``, ``n_words`` and
     ``component_id``, the smallest document reachable by such links.  Passages
     match if the sets of their five-word shingles have a similarity of 0.8 or
-    more; case and punctuation do not count.  Runs of shingles that share two
+    more; case and punctuation do not count.  Text between two passages that
+    does not match belongs to neither.  Runs of shingles that share two
     min-hashes are compared exactly with the first of them; where one does not
     match it, all of them are compared with each other.  Links connect all that
     match, so a document need not be listed with each of its likes.  Shorter and null texts and rows without a
