@@ -20,8 +20,9 @@ SIMILARITY = 0.8
 # Shingles that two windows of that similarity have in common.
 LEAST = int(np.ceil(2 * WIDTH * SIMILARITY / (1 + SIMILARITY) - 1e-9))
 SLACK = WIDTH // 4
-# Min-hashes are used two by two: subsequences meet if both agree.
-HASHES = 6
+# Min-hashes are used two by two: subsequences meet if both agree.  Five chances find 99 % or
+# more of the copies of a passage of 50 words that are just similar enough.
+HASHES = 10
 WINDOW = "key long, doc long, place long, lo long, hi long, other long, other_place long"
 
 
