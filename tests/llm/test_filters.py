@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 
 from sensorlake.llm.contamination import drop_leaks, leaks
-from sensorlake.llm.licenses import license_matches
+from sensorlake.llm.licenses import common_licenses, license_matches
 from sensorlake.llm.personal import pattern_spans, personal_spans, redact, train as train_field
 from sensorlake.llm.toxicity import drop_toxic, score, train
 
@@ -68,3 +68,20 @@ def test_license_notices(spark):
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     found = {(r.doc_id, r.license, r.start_word) for r in license_matches(docs).collect()}
     assert found == {(3, "MIT", 2), (4, "MIT", 0)}
+
+
+def test_license_texts_and_usual_notices(spark):
+    # Holders and projects are made up for the test.
+    full = {name: max(x, key=len) for name, x in common_licenses().items() if len(max(x, key=len)) > 400}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"} <= set(full)
+    texts = [(x, " ".join(["Copyright 2020 Some Holder", *prose(1, 30), text.replace("copyright holder", "Some Company"), *prose(2, 30)])) for x, text in full.items()]
+    texts += [
+        ("MIT", "The tool is licensed under the MIT License and comes with no promise."),
+        ("BSD-3-Clause", "Distributed under the BSD 3-Clause License, see the file beside it."),
+        ("LGPL-2.1", "It is released under the GNU Lesser General Public License version 2.1 or later"),
+        ("ISC", "// SPDX-License-Identifier: ISC and then code"),
+        (None, "The driver needs a license, and the public may use the software of the library in general."),
+    ]
+    docs = spark.createDataFrame([(i, x) for i, (_, x) in enumerate(texts)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in license_matches(docs).collect())
+    assert found == [(i, x) for i, (x, _) in enumerate(texts) if x]
