@@ -28,6 +28,10 @@ SPAN = "array<struct<kind:int,start:int,end:int>>"
 SHAPES = 512
 ROUNDS = 20
 CERTAIN = 20.0
+# How far a span's shape and each of its neighbours may speak against a label.  Together they stay
+# below what one mention alike says for it, log(99), however many spans were counted.
+SHAPE_LIMIT = 2.0
+NEIGHBOUR_LIMIT = 1.0
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -89,15 +93,18 @@ def _shape(span: str) -> int:
 
 
 def _edges(text: str, nodes: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Neighbours (0) and the nearest earlier mention alike (1)."""
-    seen: dict[str, int] = {}
-    for i, (_, a, b) in enumerate(nodes):
+    """Neighbours (0) and mentions alike (1): the nearest earlier one, or for a span that no pattern found, one that a pattern did."""
+    keys = [_likeness(text[a:b]) for _, a, b in nodes]
+    known = {key: i for i, (key, node) in enumerate(zip(keys, nodes)) if node[0] < NONE}
+    seen: dict[tuple[str, bool], int] = {}
+    for i, key in enumerate(keys):
         if i:
             yield 0, i - 1, i
-        key = _likeness(text[a:b])
-        if key in seen:
-            yield 1, seen[key], i
-        seen[key] = i
+        found = nodes[i][0] < NONE
+        alike = seen.get((key, found)) if found or key not in known else known[key]
+        if alike is not None:
+            yield 1, alike, i
+        seen[key, found] = i
 
 
 def _texts(column: pa.Array) -> Iterator[str]:
@@ -131,11 +138,13 @@ def train(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         flat[at] += n
     shapes, pairs = flat[: SHAPES * (NONE + 1)].reshape(SHAPES, -1), flat[SHAPES * (NONE + 1) :].reshape(2, NONE + 1, -1)
     expected = pairs.sum(2, keepdims=True) * pairs.sum(1, keepdims=True) / pairs.sum((1, 2), keepdims=True)
-    lift = np.log(pairs / expected)
-    # Mentions alike carry one label; how surely is the share of pairs that agree.
-    agree = np.trace(pairs[1, :NONE, :NONE]) / pairs[1, :NONE, :NONE].sum()
+    lift = np.clip(np.log(pairs / expected), -NEIGHBOUR_LIMIT / 2, NEIGHBOUR_LIMIT / 2)
+    # Mentions alike carry one label; how surely is the share of pairs that agree, as if 99 of 100 had before.
+    alike = pairs[1, :NONE, :NONE] - 1
+    agree = (np.trace(alike) + 99) / (alike.sum() + 100)
     lift[1] = np.where(np.eye(NONE + 1) > 0, np.log(max(agree, 0.5) / (1 - min(agree, 0.99))), 0)
-    return np.log(shapes / shapes.sum(1, keepdims=True)), lift
+    own = np.log(shapes / shapes.sum(1, keepdims=True))
+    return np.maximum(own, own.max(1, keepdims=True) - SHAPE_LIMIT), lift
 
 
 def label(text: str, nodes: list[tuple[int, int, int]], shapes: np.ndarray, lift: np.ndarray) -> np.ndarray:

@@ -85,3 +85,12 @@ def test_license_texts_and_usual_notices(spark):
     docs = spark.createDataFrame([(i, x) for i, (_, x) in enumerate(texts)], "doc_id long, text string")
     found = sorted((r.doc_id, r.license) for r in license_matches(docs).collect())
     assert found == [(i, x) for i, (x, _) in enumerate(texts) if x]
+
+
+def test_repeated_names_and_numbers_without_country_code(spark):
+    # Addresses and numbers are made up for the test; most numbers and names stand for nothing personal.
+    text = "Write to ann.lee@mail.example.com or +1 (212) 555-0100. On the site ann.lee is ann.lee, and (212) 555-0100 is her desk; part 7735550199."
+    other = "bo@mail.example.com sells (773) 555-0{0:03d} and 773555{0:04d}, bo does."
+    docs = spark.createDataFrame([(text,)] + [(other.format(i % 1000),) for i in range(20_000)], "text string")
+    clean = docs.limit(1).select("text").transform(lambda x: redact(x, train_field(docs))).first()[0]
+    assert clean == "Write to [EMAIL] or [PHONE]. On the site [EMAIL] is [EMAIL], and ([PHONE] is her desk; part 7735550199."
