@@ -2,9 +2,10 @@
 
 A file holds, in this order and little-endian: all ids in a row; the low bits
 and then the high bits of the boundaries, where each document ends; the
-documents' keys as signed 64-bit integers; the number of documents, of ids,
-bytes per id, low bits per boundary and bytes of high bits as five unsigned
-64-bit integers; ``IDS1``.
+documents' keys as signed 64-bit integers; how many keys at the start are null,
+the number of documents, of ids, bytes per id, low bits per boundary and bytes
+of high bits as six unsigned 64-bit integers; ``IDS2``.  Files that end in
+``IDS1`` lack the first of these numbers and have no null keys.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from sensorlake.llm.common import read_table, stored, text_column, text_slices
 from sensorlake.llm.tokens import default_tokenizer, encoder
 from sensorlake.session import new_run_dir
 
-MAGIC = b"IDS1"
-FOOTER = 5 * 8 + len(MAGIC)
+MAGIC = b"IDS2"
+NO_NULLS = b"IDS1"
+FOOTER = 6 * 8 + len(MAGIC)
+FILES = pa.schema([("file", pa.string()), ("first", pa.int64()), ("n_docs", pa.int64()), ("n_ids", pa.int64())])
 READ_IDS = 4_000_000
 # A remembered place for every so many ones of the high bits.
 SAMPLE = 256
@@ -69,12 +72,12 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> DataFr
 
     ``path`` is a new folder that every machine sees.  Files follow each other in ascending
     ``doc_id`` order, ``start`` being the ids in all files before.  Every text
-    ends with ``end_id``; a null text counts as empty.  A ``doc_id`` must not be null.  A file is
+    ends with ``end_id``; a null text counts as empty.  Rows without a ``doc_id`` come first.  A file is
     written under a name of its own for each attempt, and only files on the list count.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, total, keys, ends, out = f"{path}/{uuid.uuid4().hex}.ids", 0, [], [], None
+        name, total, nulls, keys, ends, out = f"{path}/{uuid.uuid4().hex}.ids", 0, 0, [], [], None
         for batch in batches:
             for at, texts in text_slices(text_column(batch.column(1))):
                 if out is None:
@@ -85,15 +88,17 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> DataFr
                 ids, bounds = encoder(tokenizer).encode(texts)
                 out.write(np.insert(ids, bounds[1:], end_id).astype(f"<u{width}").tobytes())
                 ends.append(total + bounds[1:] + np.arange(1, len(bounds)))
-                keys.append(batch.column(0).slice(at, len(texts)).to_numpy())
+                part = batch.column(0).slice(at, len(texts))
+                nulls += part.null_count
+                keys.append(part.fill_null(0).to_numpy())
                 total = int(ends[-1][-1])
         if out is None:
             return
         keys, code = np.concatenate(keys), Boundaries.encode(np.concatenate(ends))
         out.write(code.low.tobytes() + code.high.tobytes() + keys.astype("<i8").tobytes())
-        out.write(np.array([len(keys), total, width, code.low_bits, len(code.high)], "<u8").tobytes() + MAGIC)
+        out.write(np.array([nulls, len(keys), total, width, code.low_bits, len(code.high)], "<u8").tobytes() + MAGIC)
         out.close()
-        yield pa.RecordBatch.from_pylist([{"file": name, "first": int(keys[0]), "n_docs": len(keys), "n_ids": total}])
+        yield pa.RecordBatch.from_pylist([{"file": name, "first": None if nulls else int(keys[0]), "n_docs": len(keys), "n_ids": total}], FILES)
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id")
     files = stored(
@@ -111,11 +116,14 @@ class IdFile:
         self.source = system.open_input_file(file)
         size = self.source.size()
         footer = self.source.read_at(FOOTER, size - FOOTER)
-        if footer[-len(MAGIC) :] != MAGIC:
+        if footer[-len(MAGIC) :] not in (MAGIC, NO_NULLS):
             raise ValueError(f"{path} is not a file of token ids")
-        self.n_docs, self.n_ids, self.width, low_bits, high = map(int, np.frombuffer(footer, "<u8", 5))
+        self.n_nulls, self.n_docs, self.n_ids, self.width, low_bits, high = map(int, np.frombuffer(footer, "<u8", 6))
+        size -= FOOTER
+        if footer[-len(MAGIC) :] == NO_NULLS:
+            self.n_nulls, size = 0, size + 8
         low, at = -(-self.n_docs * low_bits // 8), self.n_ids * self.width
-        rest = np.frombuffer(self.source.read_at(size - FOOTER - at, at), np.uint8)
+        rest = np.frombuffer(self.source.read_at(size - at, at), np.uint8)
         self.ends = Boundaries(self.n_docs, low_bits, rest[:low], rest[low : low + high])
         self.keys = rest[low + high :].view("<i8") if (low + high) % 8 == 0 else np.frombuffer(rest[low + high :].tobytes(), "<i8")
 
@@ -143,7 +151,7 @@ def read_ids(files: DataFrame) -> DataFrame:
                     ids, bounds = file.documents(first, end)
                     offsets = pa.py_buffer((bounds - bounds[0]) * 4)
                     blobs = pa.Array.from_buffers(pa.large_binary(), end - first, [None, offsets, pa.py_buffer(ids.astype("<u4"))])
-                    columns = [pa.array(file.keys[first:end]), pa.array(start + bounds[:-1]), pa.array(np.diff(bounds)), blobs.cast(pa.binary())]
+                    columns = [pa.array(file.keys[first:end], mask=np.arange(first, end) < file.n_nulls), pa.array(start + bounds[:-1]), pa.array(np.diff(bounds)), blobs.cast(pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
     listed = files.select("file", "start").repartition(max(1, files.count()), "file")

@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from sensorlake.llm.idfiles import Boundaries, read_ids, write_ids
+from sensorlake.llm.idfiles import Boundaries, IdFile, read_ids, write_ids
 from sensorlake.llm.packing import pack, packing_patterns, token_pieces
 from sensorlake.llm.tokens import token_count
 from sensorlake.session import new_run_dir
@@ -46,6 +46,21 @@ def test_files_round_trip(spark, docs, tokenizer, expected):
     assert read_ids(write_ids(docs.limit(0), new_run_dir(spark, "ids"), tokenizer, 2)).count() == 0
 
 
+def test_files_keep_rows_without_a_key(spark, tokenizer, scratch):
+    rows = [(None, "one two"), (0, "three"), (None, None), (-5, "four")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    files = write_ids(docs, new_run_dir(spark, "ids"), tokenizer, 2)
+    found = sorted(read_ids(files).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == [None, None, -5, 0]
+    assert sorted(r.n_tokens == 1 for r in found[:2]) == [False, True]
+    # The same file as it was written before null keys were counted.
+    name = files.first()["file"]
+    data = open(name.removeprefix("file:"), "rb").read()
+    with open(f"{scratch}/old.ids", "wb") as out:
+        out.write(data[:-52] + data[-44:-4] + b"IDS1")
+    assert IdFile(f"{scratch}/old.ids").keys.tolist() == IdFile(name).keys.tolist()
+
+
 @pytest.mark.parametrize("count", [1, 2, 255, 256, 257, 1000])
 def test_boundaries_select(count):
     values = np.cumsum(np.random.default_rng(count).integers(0, 5000, count))
