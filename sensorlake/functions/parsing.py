@@ -19,6 +19,9 @@ _WHITE_SPACE = " \t\n\r\f\u000b"
 # Variant types that stand for a JSON number.
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
+# Texts that stand for numbers JSON cannot write, so senders may quote them.
+_SPECIAL_NUMBERS = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -49,12 +52,15 @@ def utf8_text(raw_json: Column | str) -> Column:
 def json_number(v: Column | str) -> Column:
     """A variant holding a JSON number as a double, else null.
 
-    Quoted numbers, booleans, null and objects give null; bare ``NaN`` and
-    overflowing numbers give NaN or infinity.
+    Quoted numbers, booleans, null and objects give null.  ``NaN``,
+    ``Infinity`` and ``INF`` with a sign count as numbers, bare or quoted, and
+    overflowing numbers give infinity.
     """
     v = _col(v)
-    return F.when(
-        F.schema_of_variant(v).rlike(_NUMBER_TYPES), F.try_variant_get(v, "$", "double")
+    kind = F.schema_of_variant(v)
+    text = F.try_variant_get(v, "$", "string")
+    return F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(v, "$", "double")).when(
+        (kind == "STRING") & text.isin(*_SPECIAL_NUMBERS), text.try_cast("double")
     )
 
 
@@ -108,11 +114,6 @@ def strict_object(raw_json: Column | str) -> Column:
     return object_of_wrapped(raw_json, wrapped_payload(raw_json))
 
 
-def json_type(v: Column) -> Column:
-    """Name of the JSON type of a variant: STRING, BIGINT, OBJECT<...>, VOID, ..."""
-    return F.schema_of_variant(v)
-
-
 def is_json_string(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v) == F.lit("STRING"), F.lit(False))
 

@@ -9,6 +9,7 @@ committed files.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ from sensorlake.sources.tables import (
     table_path,
 )
 from sensorlake.streaming.ingest import IngestionPaths, await_all, run_to_end, start_ingestion
+from sensorlake.streaming.notices import read_notices, start_alert_notices
 from sensorlake.streaming.stateful import (
     read_latest_snapshot,
     start_daily_active_devices,
@@ -57,31 +59,40 @@ def _topic_path(base: str) -> str:
 
 
 def ingest_stream_to_end(
-    spark: SparkSession, source: str, root: str, rule: str = "gate", name: str = "ingest"
+    spark: SparkSession,
+    source: str,
+    root: str,
+    rule: str = "gate",
+    name: str = "ingest",
+    files_per_batch: int | None = None,
 ) -> IngestionPaths:
     """Run the streaming ingestion over everything landed under ``source`` and stop.
 
     Every task writes what it has read; compaction merges small files later.
+    ``files_per_batch`` parts a large backlog into micro-batches, so that a
+    stop loses the work of one of them at most.
     """
     paths = IngestionPaths.under(root)
     queries = start_ingestion(
-        message_stream(spark, source), paths, trigger=run_to_end(), rule=rule, name=name
+        message_stream(spark, source, files_per_batch), paths, trigger=run_to_end(), rule=rule, name=name
     )
     await_all(queries)
     return paths
 
 
-def _stream_run(spark: SparkSession, base: str, job: str, rule: str = "gate") -> IngestionPaths:
+def _stream_run(
+    spark: SparkSession, base: str, job: str, rule: str = "gate", files_per_batch: int | None = None
+) -> IngestionPaths:
     configure(spark)
     root = new_run_dir(spark, job)
     # Query names must be unique among active queries; the run folder's id is.
     name = f"{job}_{root.rsplit('/', 1)[-1][:8]}"
-    return ingest_stream_to_end(spark, _topic_path(base), root, rule, name)
+    return ingest_stream_to_end(spark, _topic_path(base), root, rule, name, files_per_batch)
 
 
-def stream_ingest_readings(spark: SparkSession, base: str) -> DataFrame:
+def stream_ingest_readings(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the topic into the readings and dead-letter tables; return the readings."""
-    paths = _stream_run(spark, base, "stream_ingest_readings")
+    paths = _stream_run(spark, base, "stream_ingest_readings", files_per_batch=files_per_batch)
     return read_readings(spark, paths.readings)
 
 
@@ -339,10 +350,10 @@ def legacy_overlap_merge(
     return back.select(*fields, "event_date", "source")
 
 
-def _stateful_run(spark: SparkSession, base: str, job: str, start) -> str:
+def _stateful_run(spark: SparkSession, base: str, job: str, start, files_per_batch: int | None = None) -> str:
     configure(spark)
     root = new_run_dir(spark, job)
-    stream = message_stream(spark, _topic_path(base))
+    stream = message_stream(spark, _topic_path(base), files_per_batch)
     query = start(stream, f"{root}/out", f"{root}/_checkpoint", run_to_end())
     await_all([query])
     return f"{root}/out"
@@ -366,6 +377,14 @@ def stream_window_stats(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def stream_alert_notices(
+    spark: SparkSession, base: str, quiet: dt.timedelta = dt.timedelta(hours=1), files_per_batch: int | None = None
+) -> DataFrame:
+    """A notice for each device that reports ALERT, at most one in ``quiet``."""
+    out = _stateful_run(spark, base, "stream_alert_notices", partial(start_alert_notices, quiet=quiet), files_per_batch)
+    return read_notices(spark, out, f"{out.rsplit('/', 1)[0]}/_checkpoint", quiet)
+
+
 def stream_dedup_resends(spark: SparkSession, base: str) -> DataFrame:
     """Streaming ingestion that stores each distinct accepted payload once."""
     out = _stateful_run(spark, base, "stream_dedup_resends", start_dedup_ingestion)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.checks import gate, iso_ok, record_errors, unit_ok
+from sensorlake.functions.texts import contract_error_texts, record_error_texts
 from sensorlake.operators.messages import (
     accepted_rows,
     decode_messages,
@@ -116,3 +117,16 @@ def gate_vs_contract(spark: SparkSession, base: str) -> DataFrame:
     return staged.where(gate() & (F.size("contract_errors") > 0)).select(
         "msg_id", F.col("contract_errors").alias("errors")
     )
+
+
+def record_error_texts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Why each message breaks the record rules, in sentences."""
+    return parsed_messages(spark, base).select("msg_id", record_error_texts().alias("texts"))
+
+
+def contract_error_texts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Why each payload breaks the producer contract, in sentences for those who build the senders."""
+    staged = with_contract_errors(parsed_messages(spark, base))
+    return staged.select(
+        "msg_id", contract_error_texts(F.col("contract_errors"), F.col("payload_object")).alias("texts")
+    )

@@ -87,7 +87,9 @@ def approx_heavy_devices(
     under 0.5%.  At most 1 / ``report_share`` devices can reach the share; the
     sketch lists twice as many, for its estimates may lie too high.
     """
-    listed = min(HEAVY_ITEMS_TRACKED, 2 * math.ceil(1 / report_share))
+    listed = 2 * math.ceil(1 / report_share)
+    if listed > HEAVY_ITEMS_TRACKED:
+        raise ValueError(f"report_share must be at least {2 / HEAVY_ITEMS_TRACKED}, the least the sketch can tell")
     rows = readings(spark, base, keep=(), stored=stored)
     sketch = rows.agg(
         F.count(F.lit(1)).alias("n"),

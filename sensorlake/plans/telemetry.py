@@ -11,13 +11,20 @@ one very busy device never becomes one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.contract import READINGS_COLUMNS, VALUE_RANGES
 from sensorlake.operators.messages import accepted_readings
 from sensorlake.operators.quantiles import nearest_rank
-from sensorlake.operators.sequences import fill_forward, with_key_time_bucket, with_previous
+from sensorlake.operators.sequences import (
+    fill_forward,
+    latest_per_slot,
+    with_key_time_bucket,
+    with_previous,
+)
 from sensorlake.plans.messages import messages
 from sensorlake.session import cut_lineage
 from sensorlake.sources.tables import spread
@@ -251,6 +258,26 @@ def readings_dedup(spark: SparkSession, base: str, stored: DataFrame | None = No
     )
 
 
+def resample_readings(
+    spark: SparkSession,
+    base: str,
+    reach: dt.timedelta = dt.timedelta(hours=1),
+    slot: dt.timedelta = dt.timedelta(minutes=15),
+) -> DataFrame:
+    """Each device's latest finite reading at regular instants, for charts and model training.
+
+    A reading serves the instants up to ``reach`` after it; longer gaps stay gaps.
+    """
+    rows = readings(spark, base, keep=("msg_id",)).where(finite("value").isNotNull())
+    found = latest_per_slot(
+        rows, ["device_id", "device_type"], "event_time", ["msg_id"], ["value", "unit", "status"], slot, reach
+    )
+    return found.select(
+        "device_id", "device_type", "slot", "value", "unit", "status",
+        _seconds_between("slot", "event_time").alias("age_seconds"),
+    )
+
+
 def late_arrivals(spark: SparkSession, base: str, threshold_seconds: float = 3600.0) -> DataFrame:
     """Accepted readings that reached the topic more than the threshold after being taken."""
     rows = readings(spark, base, keep=("msg_id", "kafka_ts")).select(

@@ -71,12 +71,10 @@ def cut_lineage(df):
 
     Written by ``checkpoint()`` to the shared checkpoint folder, so later
     passes read the stored rows instead of recomputing them, and a lost
-    executor does not force a recomputation from the source.  Without a
-    configured folder the DataFrame is returned as it is.
+    executor does not force a recomputation from the source.  Raises an
+    error where no such folder is configured.
     """
     spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        return df
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)

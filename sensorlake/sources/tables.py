@@ -19,6 +19,9 @@ from sensorlake.contract import (
     READINGS_TABLE_SCHEMA,
 )
 
+# Session setting: tasks that parse a scan; unset, a task parses what it has read.
+SPREAD_SETTING = "sensorlake.spread"
+
 
 def table_path(base: str, name: str) -> str:
     """Path of a named Parquet table under a base folder."""
@@ -30,17 +33,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Deal the rows of a scan over as many tasks as the session asks for, before they are parsed.
 
-    Parsing is CPU-bound, so a table stored as one or two large row groups
-    would otherwise be parsed by one or two tasks.  A large table already
-    has many splits and is returned unchanged, so no extra shuffle is added
-    where it would cost the most.
+    Parsing is CPU-bound, and a table stored as a few large row groups is
+    parsed by as few tasks.  Where that is so, set ``sensorlake.spread`` to a
+    number of tasks; without it no shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def _hadoop_path(spark: SparkSession, path: str):
