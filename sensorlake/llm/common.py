@@ -23,11 +23,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{base}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared folder and read it back, so later passes survive lost executors."""
     small_batches(df.sparkSession)
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -11,11 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import read_table, stored
-from sensorlake.session import cut_lineage
 
 # Words that a text repeated across pages has at least.
 LONG = 8
@@ -156,6 +155,7 @@ def suffixes(texts: list[str], least: int = LONG) -> Iterator[tuple[int, bytes,
 
 
 SUFFIX = "host string, suffix binary, page long, id long, start int, sizes binary, open boolean"
+COVERED = "id long, first int, last int"
 
 
 def _suffix_array(parsed: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def _suffix_array(parsed: DataFrame) -> DataFrame:
             for key, host, page in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 texts = [block["text"] for block in page]
                 name = xxhash.xxh3_64_intdigest("\n".join(texts).encode("utf-8", "replace")) - 2**63
-                undecided = any(block["kind"] == OPEN for block in page)
+                undecided = _undecided(page)
                 found += [(host, suffix, name, key, start, sizes, undecided) for start, suffix, sizes in suffixes(texts)]
             types = [pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_()]
             columns = zip(*found) if found else [[]] * len(types)
@@ -180,7 +180,12 @@ def _suffix_array(parsed: DataFrame) -> DataFrame:
 
     host = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
     known = parsed.select("id", host.alias("host"), "blocks").where("host != ''")
-    return cut_lineage(known.mapInArrow(rows, SUFFIX).orderBy("host", "suffix", "page", "id", "start"))
+    return known.mapInArrow(rows, SUFFIX).orderBy("host", "suffix", "page", "id", "start")
+
+
+def _undecided(page: list[dict]) -> bool:
+    kinds = {block["kind"] for block in page}
+    return OPEN in kinds and ARTICLE not in kinds
 
 
 def _other_page(host: np.ndarray, page: np.ndarray) -> np.ndarray:
@@ -189,7 +194,7 @@ def _other_page(host: np.ndarray, page: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(new, np.arange(len(page)), 0)) - 1
 
 
-def _shared(suffix: list[bytes], sizes: list[bytes], host: np.ndarray, other: np.ndarray, least: int) -> np.ndarray:
+def _shared(suffix: list[bytes], sizes: list[bytes], host: np.ndarray, other: np.ndarray) -> np.ndarray:
     """How many blocks each suffix has in common with another row, if these are long enough."""
     blocks = np.zeros(len(suffix), np.int64)
     for i, j in enumerate(other.tolist()):
@@ -200,63 +205,53 @@ def _shared(suffix: list[bytes], sizes: list[bytes], host: np.ndarray, other: np
             else:
                 while a[same : same + TOKEN_BYTES] == b[same : same + TOKEN_BYTES] != b"":
                     same += TOKEN_BYTES
-            if same and sum(sizes[i][: same // TOKEN_BYTES]) >= least:
+            if same and sum(sizes[i][: same // TOKEN_BYTES]) >= LONG:
                 blocks[i] = same // TOKEN_BYTES
     return blocks
 
 
-def _last(table: pa.Table) -> np.ndarray:
-    """The last row of a sorted table and the one of another page nearest to it."""
-    n = table.num_rows
-    return np.unique([max(0, _other_page(table["host"].to_numpy(), table["page"].to_numpy())[-1]), n - 1]) if n else np.arange(0)
-
+def _covered(array: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """Blocks that neighbours in a sorted part of the array share, and the rows at its borders.
 
-def _first(table: pa.Table) -> np.ndarray:
-    """The first row of a sorted table and the one of another page nearest to it."""
-    return table.num_rows - 1 - _last(table.take(np.arange(table.num_rows)[::-1]))[::-1]
+    These are the rows that have no row of another page before or after them, and the next such row.
+    """
+    host, page = array["host"].to_numpy(), array["page"].to_numpy()
+    before = _other_page(host, page)
+    after = len(page) - 1 - _other_page(host[::-1], page[::-1])[::-1]
+    suffix, sizes = array["suffix"].to_pylist(), array["sizes"].to_pylist()
+    shared = np.maximum(_shared(suffix, sizes, host, before), _shared(suffix, sizes, host, after))
+    found = (shared > 0) & array["open"].to_numpy()
+    start = array["start"].to_numpy()[found]
+    columns = [array["id"].to_numpy()[found], start, (start + shared[found] - 1).astype(np.int32)]
+    alone = np.flatnonzero((before < 0) | (after >= len(page)))
+    border = np.unique(np.concatenate([alone, after[:1], before[-1:]]))
+    return pa.table(columns, ["id", "first", "last"]), border[(border >= 0) & (border < len(page))]
 
 
 def repeated_blocks(parsed: DataFrame) -> DataFrame:
     """Blocks ``first`` to ``last`` of the page ``id`` that another page of its host has in the same order.
 
-    Only pages with open blocks are listed.  Neighbours in the suffix array
-    share most; those at the borders of the sorted partitions, a few rows
-    each, pass through the driver.
+    Only pages that do not mark their article are listed.  Neighbours in the
+    suffix array share most.  Each task compares those in its part of the
+    array; the rows at the borders, a page's at most, meet on the driver.
     """
-    array = _suffix_array(parsed)
-
-    def borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if held:
-            table = pa.Table.from_batches(held)
-            table = table.take(np.union1d(_first(table), _last(table)))
-            part = pa.array([TaskContext.get().partitionId()] * table.num_rows, pa.int32())
-            yield from table.append_column("part", part).combine_chunks().to_batches()
-
-    edges = array.mapInArrow(borders, f"{SUFFIX}, part int").toArrow()
-    edges = edges.take(pc.sort_indices(edges, [(c, "ascending") for c in ("part", "host", "suffix", "page", "id", "start")]))
-    parts = edges["part"].to_numpy()
-
-    def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
-        part, own = TaskContext.get().partitionId(), pa.Table.from_batches(held)
-        known = edges.drop_columns("part")
-        before, after = known.slice(0, int(np.searchsorted(parts, part))), known.slice(int(np.searchsorted(parts, part, "right")))
-        before, after = before.take(_last(before)), after.take(_first(after))
-        table = pa.concat_tables([before, own.cast(known.schema), after])
-        host, page = table["host"].to_numpy(), table["page"].to_numpy()
-        suffix, sizes = table["suffix"].to_pylist(), table["sizes"].to_pylist()
-        backwards = len(page) - 1 - _other_page(host[::-1], page[::-1])[::-1]
-        shared = np.maximum(*(_shared(suffix, sizes, host, other, LONG) for other in (_other_page(host, page), backwards)))
-        wanted = (shared > 0) & table["open"].to_numpy()
-        wanted[: before.num_rows] = wanted[before.num_rows + own.num_rows :] = False
-        start = table["start"].to_numpy()[wanted]
-        columns = [table["id"].to_numpy()[wanted], start, (start + shared[wanted] - 1).astype(np.int32)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "first", "last"])
-
-    return array.mapInArrow(covered, "id long, first int, last int")
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            array = pa.Table.from_batches(held)
+            found, border = _covered(array)
+            rows = array.take(border).append_column("part", pa.array([TaskContext.get().partitionId()] * len(border), pa.int32()))
+            yield from pa.concat_tables([found, rows], promote_options="default").select(names).combine_chunks().to_batches()
+
+    schema = f"{SUFFIX}, part int, first int, last int"
+    names = [c.split()[0] for c in schema.split(", ")]
+    found = stored(_suffix_array(parsed).mapInArrow(neighbours, schema), "repeated_blocks")
+    borders = found.where("part is not null").drop("first", "last").toArrow()
+    if not borders.num_rows:
+        return found.select("id", "first", "last")
+    order = [(c, "ascending") for c in ("part", "host", "suffix", "page", "id", "start")]
+    across, _ = _covered(borders.take(pc.sort_indices(borders, order)))
+    return found.where("part is null").select("id", "first", "last").union(parsed.sparkSession.createDataFrame(across, COVERED))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -280,16 +275,20 @@ def main_text(pages: DataFrame) -> DataFrame:
             columns.alias("columns"), F.col("url").cast("string").alias("url"),
             F.arrow_udf(_parsed, "array<struct<text:string,kind:int>>")(F.col("html").cast("string")).alias("blocks"),
         ).withColumn("id", F.monotonically_increasing_id()),
-        "parsed_pages",
+        "parsed_pages", "zstd",
     )
     repeated = repeated_blocks(parsed).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("repeated"))
-    article = F.filter("blocks", lambda b: b.kind == ARTICLE)
+    marked = F.exists("blocks", lambda b: b.kind == ARTICLE)
+    # Only pages that do not mark their article need to meet what is repeated.
+    unmarked = parsed.where(~marked).join(repeated, "id", "left").withColumn("repeated", F.coalesce("repeated", F.array()))
     unique = F.filter(
-        "blocks",
-        lambda b, i: (b.kind == OPEN) & ~F.exists(F.coalesce("repeated", F.array().cast("array<struct<first:int,last:int>>")), lambda r: i.between(r["first"], r["last"])),
+        "blocks", lambda b, i: (b.kind == OPEN) & ~F.exists("repeated", lambda r: i.between(r["first"], r["last"]))
     )
-    text = F.array_join(F.transform(F.when(F.size(article) > 0, article).otherwise(unique), lambda b: b.text), "\n")
-    found = parsed.join(repeated, "id", "left").select("columns", text.alias("text"))
+
+    def texts(rows: DataFrame, kept: Column) -> DataFrame:
+        return rows.select("columns", F.array_join(F.transform(kept, lambda b: b.text), "\n").alias("text"))
+
+    found = texts(parsed.where(marked), F.filter("blocks", lambda b: b.kind == ARTICLE)).union(texts(unmarked, unique))
     return found.select(*[F.col(f"columns.`{c}`") for c in keep], "text", F.length("text").cast("long").alias("n_chars"))
 
 
