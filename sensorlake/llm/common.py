@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,16 @@ def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let the executors delete the shuffle files of finished jobs now, before the next large shuffle.
+
+    Spark deletes them once the driver's garbage collector finds that no plan
+    refers to them, which may be long after.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def free_name(taken: list[str], name: str) -> str:
     """``name`` with underscores in front until no column is called so, whatever its case."""
     lower = {x.lower() for x in taken}

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import read_table, stored, text_column, text_slices
+from sensorlake.llm.common import free_shuffles, read_table, stored, text_column, text_slices
 from sensorlake.llm.components import components
 from sensorlake.llm.words import mixed, words
 
@@ -19,10 +19,19 @@ WIDTH = PASSAGE_WORDS - SHINGLE + 1
 SIMILARITY = 0.8
 # Shingles that two windows of that similarity have in common.
 LEAST = int(np.ceil(2 * WIDTH * SIMILARITY / (1 + SIMILARITY) - 1e-9))
+# Of a window, at least so many stand in the other one even if that repeats itself and has fewer distinct ones.
+LEAST_AGAIN = int(np.ceil(WIDTH * SIMILARITY - 1e-9))
 SLACK = WIDTH // 4
 # Min-hashes are used two by two: subsequences meet if both agree.  Five chances find 99 % or
 # more of the copies of a passage of 50 words that are just similar enough.
 HASHES = 10
+# Shingles that occur again are marked in a table of about a bit a shingle, of 128 MB at most.
+# Beyond that more of them share a bit, which leaves more runs to compare and loses none.
+TABLE_BITS = 20, 30
+CHUNK_BITS = 18
+BYTES_PER_WORD = 6
+# Two runs are compared by 32 bits of each shingle: hundreds of them, not all of the corpus.
+PART = np.dtype(np.uint32)
 WINDOW = "key long, doc long, place long, lo long, hi long, other long, other_place long"
 
 
@@ -88,11 +97,103 @@ def signatures(values: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.
         yield keys[new], c[i][new], starts[new], ends[np.append(new[1:], len(keys)) - 1]
 
 
+def _packed(places: np.ndarray, size: int) -> list[tuple[int, bytes]]:
+    """Sorted places in a table of ``size`` bits, chunk by chunk: how many lie in each 256 bits, then their last bytes."""
+    rows, edges = [], np.searchsorted(places, np.arange(0, size + 1, 1 << CHUNK_BITS))
+    for chunk, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
+        if lo < hi:
+            inside = places[lo:hi] - (chunk << CHUNK_BITS)
+            counts = np.bincount(inside >> 8, minlength=1 << CHUNK_BITS - 8).astype(np.uint16)
+            rows.append((chunk, counts.tobytes() + (inside & 255).astype(np.uint8).tobytes()))
+    return rows
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    blocks = 1 << CHUNK_BITS - 8
+    counts = np.frombuffer(data, np.uint16, blocks)
+    return np.repeat(np.arange(blocks) << 8, counts) + np.frombuffer(data, np.uint8, offset=2 * blocks)
+
+
+def repeated_shingles(docs: DataFrame) -> np.ndarray:
+    """A table of bits, set where a shingle with that hash occurs more than once in all texts."""
+    total = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    bits = min(max(int(total // BYTES_PER_WORD).bit_length(), TABLE_BITS[0]), TABLE_BITS[1])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once, again, held, count = [], [], [], 0
+
+        def settle() -> None:
+            nonlocal held, count
+            if held:
+                values, times = np.unique(np.concatenate(held), return_counts=True)
+                once.append(values)
+                again.append(values[times > 1])
+                held, count = [], 0
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            settle()
+            # No place is sent more than twice.
+            values, times = np.unique(np.concatenate([*once, *again]), return_counts=True) if once else (np.zeros(0, np.int64),) * 2
+            once.clear()
+            again.clear()
+            for part in (values, values[times > 1]):
+                if rows := _packed(part.astype(np.int64), 1 << bits):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["chunk", "places"])
+
+        for batch in batches:
+            for _, texts in text_slices(text_column(batch.column(0))):
+                hashes, _, _, bounds = words(texts)
+                # Shingles that run from one text into the next only mark more.
+                held.append((shingles(hashes) >> np.uint64(64 - bits)).astype(np.uint32))
+                count += len(held[-1])
+                if count > 8_000_000:
+                    yield from packed()
+        yield from packed()
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, counts = None, np.zeros(1 << CHUNK_BITS, np.uint8)
+
+        def row() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([now]), pa.array([np.packbits(counts > 1).tobytes()])], ["chunk", "bits"])
+
+        for batch in batches:
+            for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if chunk != now:
+                    if now is not None:
+                        yield row()
+                    now, counts = chunk, np.zeros(1 << CHUNK_BITS, np.uint8)
+                found = _unpacked(data)
+                counts[found] = np.minimum(counts[found] + 1, 2)
+        if now is not None:
+            yield row()
+
+    sent = docs.select(F.col("text").cast("string")).mapInArrow(places, "chunk long, places binary")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    table = np.zeros(1 << bits - 3, np.uint8)
+    for chunk in sent.repartition(parts, "chunk").sortWithinPartitions("chunk").mapInArrow(marked, "chunk long, bits binary").toLocalIterator():
+        at = chunk.chunk << CHUNK_BITS - 3
+        table[at : at + (1 << CHUNK_BITS - 3)] = np.frombuffer(chunk.bits, np.uint8)
+    return table
+
+
+def matchable(values: np.ndarray, table: np.ndarray) -> list[tuple[int, int]]:
+    """Where runs of ``WIDTH`` shingles lie that may match another text: enough of theirs occur again."""
+    if len(values) < WIDTH:
+        return []
+    place = values >> np.uint64(64 - (len(table).bit_length() + 2))
+    again = table[(place >> np.uint64(3)).astype(np.int64)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1
+    common = np.concatenate([[0], np.cumsum(again, dtype=np.int64)])
+    good = np.concatenate([[False], common[WIDTH:] - common[:-WIDTH] >= LEAST_AGAIN, [False]])
+    edges = np.flatnonzero(good[1:] != good[:-1])
+    return [(int(a), int(b) + WIDTH - 1) for a, b in zip(edges[::2], edges[1::2])]
+
+
 def _met(docs: DataFrame) -> DataFrame:
     """Runs of shingles of which the key is met elsewhere too, each with the first run under its key.
 
     Within a slice of text, runs come with the first run there, and only that one with the first of all.
     """
+    table = docs.sparkSession.sparkContext.broadcast(repeated_shingles(docs))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,7 +203,8 @@ def _met(docs: DataFrame) -> DataFrame:
                 for text in np.flatnonzero(np.diff(bounds) >= PASSAGE_WORDS):
                     doc = batch.column(0)[at + int(text)].as_py()
                     values = shingles(hashes[bounds[text] : bounds[text + 1]])
-                    found += [(k, np.full(len(k), doc), c, a, b) for k, c, a, b in signatures(values, WIDTH) if doc is not None]
+                    for start, end in matchable(values, table.value) if doc is not None else ():
+                        found += [(k, np.full(len(k), doc), c + start, a + start, b + start) for k, c, a, b in signatures(values[start:end], WIDTH)]
                 if not found:
                     continue
                 key, doc, place, lo, hi = (np.concatenate(x) for x in zip(*found))
@@ -152,7 +254,7 @@ def _cut(texts: pa.Array, lo: pa.Array, hi: pa.Array) -> pa.Array:
             values = shingles(hashes[bounds[text] : bounds[text + 1]])
             for i in order[rows_of[at + text] : rows_of[at + text + 1]]:
                 # An insertion may move the other side's words.
-                rows[i] = values[max(0, lo[i] - SLACK) : max(0, hi[i] + WIDTH + SLACK)].tobytes()
+                rows[i] = values[max(0, lo[i] - SLACK) : max(0, hi[i] + WIDTH + SLACK)].astype(PART).tobytes()
     return pa.array(rows, pa.binary())
 
 
@@ -174,7 +276,7 @@ def _compared(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         rows = []
         for a, b in zip(left, right):
-            a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+            a, b = np.frombuffer(a.as_py(), PART), np.frombuffer(b.as_py(), PART)
             common = np.concatenate([[0], np.cumsum(np.isin(a, b))])
             good = np.flatnonzero(common[WIDTH:] - common[:-WIDTH] >= LEAST) if len(a) >= WIDTH else ()
             # A window that does not match ends a passage.
@@ -210,15 +312,19 @@ def link_group(docs: np.ndarray, parts: list[bytes]) -> list[tuple[int, int]]:
     for i, part in enumerate(parts):
         if (first := distinct.setdefault(part, i)) == i:
             same.append(i)
-        elif len(part) >= 8 * WIDTH and docs[i] != docs[first]:
+        elif len(part) >= PART.itemsize * WIDTH and docs[i] != docs[first]:
             links.append((i, first))
-    rows = [np.frombuffer(parts[i], np.uint64) for i in same]
+    rows = [np.frombuffer(parts[i], PART) for i in same]
     ends = np.cumsum([len(x) for x in rows])
-    values, group = np.concatenate(rows), np.arange(len(rows))
+    # Numbers in place of hashes, so that membership is looked up and not sorted for.
+    values, group = np.unique(np.concatenate(rows), return_inverse=True)[1], np.arange(len(rows))
     owner = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
+    inside = np.zeros(len(values), bool)
     for i in range(1, len(rows)):
-        before = int(ends[i - 1])
-        common = np.concatenate([[0], np.cumsum(np.isin(values[:before], rows[i]))])
+        before, own = int(ends[i - 1]), values[ends[i - 1] : ends[i]]
+        inside[own] = True
+        common = np.concatenate([[0], np.cumsum(inside[values[:before]])])
+        inside[own] = False
         good = np.flatnonzero(common[WIDTH:] - common[:-WIDTH] >= LEAST)
         # A window lies within one row.
         for j in np.unique(owner[good[owner[good] == owner[good + WIDTH - 1]]]).tolist():
@@ -282,9 +388,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     match, so a document need not be listed with each of its likes.  Shorter and null texts and rows without a
     ``doc_id`` have no passages; a ``doc_id`` must not repeat.
     """
+    spark = docs.sparkSession
     met = stored(_met(docs), "passage_runs")
+    free_shuffles(spark)
     matches = stored(_compared(docs, _pairs(met, "passage_pairs")), "passage_matches")
-    more = _compared(docs, _pairs(_regrouped(docs, met, matches), "passage_more_pairs"))
+    free_shuffles(spark)
+    pairs = _pairs(_regrouped(docs, met, matches), "passage_more_pairs")
+    free_shuffles(spark)
+    more = _compared(docs, pairs)
     links = stored(
         matches.unionByName(more).distinct().select(
             F.col("doc").alias("doc_id"), F.col("other").alias("other_id"), F.col("first").alias("start_word"),
