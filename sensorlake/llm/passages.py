@@ -76,8 +76,14 @@ def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return ends[np.array(before)] + 1, places, ends[np.array(after)] - 1
 
 
-def signatures(values: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Key, place, first and last start of the runs of ``width`` shingles that share two min-hashes."""
+def signatures(
+    values: np.ndarray, width: int, begins: np.ndarray = np.zeros(1, np.int64)
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Key, place, first and last start of the runs of ``width`` shingles that share two min-hashes.
+
+    ``values`` may join several texts, which begin at ``begins``; no run reaches from one into the next.
+    """
+    limits = np.append(begins[1:], len(values)) - width
     for r in range(0, HASHES, 2):
         spans = []
         for seed in (r, r + 1):
@@ -91,10 +97,14 @@ def signatures(values: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.
         starts = np.union1d(lo, lo2)
         i, j = np.searchsorted(lo, starts, "right") - 1, np.searchsorted(lo2, starts, "right") - 1
         ends = np.append(starts[1:], len(values) - width + 1) - 1
-        keys = mixed(x[i] * np.uint64(3) + y[j] + np.uint64(r))
+        keys, places = mixed(x[i] * np.uint64(3) + y[j] + np.uint64(r)), c[i]
+        text = np.searchsorted(begins, places, "right") - 1
+        starts, ends = np.maximum(starts, begins[text]), np.minimum(ends, limits[text])
+        inside = starts <= ends
+        keys, places, text, starts, ends = (v[inside] for v in (keys, places, text, starts, ends))
         # Text that repeats itself has one key at place after place: a single run.
-        new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        yield keys[new], c[i][new], starts[new], ends[np.append(new[1:], len(keys)) - 1]
+        new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])]))
+        yield keys[new], places[new], starts[new], ends[np.append(new[1:], len(keys)) - 1]
 
 
 def _packed(places: np.ndarray, size: int) -> list[tuple[int, bytes]]:
@@ -176,16 +186,19 @@ def repeated_shingles(docs: DataFrame) -> np.ndarray:
     return table
 
 
-def matchable(values: np.ndarray, table: np.ndarray) -> list[tuple[int, int]]:
-    """Where runs of ``WIDTH`` shingles lie that may match another text: enough of theirs occur again."""
+def matchable(values: np.ndarray, table: np.ndarray, allowed: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Beginnings and ends of parts whose runs of ``WIDTH`` shingles may match another text: enough of theirs occur again.
+
+    ``allowed`` tells at which shingles a run may begin.
+    """
     if len(values) < WIDTH:
-        return []
+        return (np.zeros(0, np.int64),) * 2
     place = values >> np.uint64(64 - (len(table).bit_length() + 2))
     again = table[(place >> np.uint64(3)).astype(np.int64)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1
     common = np.concatenate([[0], np.cumsum(again, dtype=np.int64)])
-    good = np.concatenate([[False], common[WIDTH:] - common[:-WIDTH] >= LEAST_AGAIN, [False]])
+    good = np.concatenate([[False], (common[WIDTH:] - common[:-WIDTH] >= LEAST_AGAIN) & allowed, [False]])
     edges = np.flatnonzero(good[1:] != good[:-1])
-    return [(int(a), int(b) + WIDTH - 1) for a, b in zip(edges[::2], edges[1::2])]
+    return edges[::2], edges[1::2] + WIDTH - 1
 
 
 def _met(docs: DataFrame) -> DataFrame:
@@ -199,14 +212,24 @@ def _met(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at, texts in text_slices(text_column(batch.column(1))):
                 hashes, _, _, bounds = words(texts)
-                found = []
-                for text in np.flatnonzero(np.diff(bounds) >= PASSAGE_WORDS):
-                    doc = batch.column(0)[at + int(text)].as_py()
-                    values = shingles(hashes[bounds[text] : bounds[text + 1]])
-                    for start, end in matchable(values, table.value) if doc is not None else ():
-                        found += [(k, np.full(len(k), doc), c + start, a + start, b + start) for k, c, a, b in signatures(values[start:end], WIDTH)]
-                if not found:
+                if len(hashes) < PASSAGE_WORDS:
+                    continue
+                values, text = shingles(hashes), np.repeat(np.arange(len(texts)), np.diff(bounds))
+                ids = batch.column(0).slice(at, len(texts))
+                known = ids.is_valid().to_numpy(zero_copy_only=False)
+                # A run lies within one text.
+                whole = (text[: len(values) - WIDTH + 1] == text[PASSAGE_WORDS - 1 :]) & known[text[: len(values) - WIDTH + 1]]
+                first, last = matchable(values, table.value, whole)
+                if not len(first):
                     continue
+                begins = np.cumsum(last - first) - (last - first)
+                joined = np.concatenate([values[a:b] for a, b in zip(first, last)])
+                # From places in the joined parts to places in their texts.
+                shift, docs_of = first - begins - bounds[text[first]], ids.fill_null(0).to_numpy()[text[first]]
+                found = []
+                for key, place, lo, hi in signatures(joined, WIDTH, begins):
+                    part = np.searchsorted(begins, place, "right") - 1
+                    found.append((key, docs_of[part], *(x + shift[part] for x in (place, lo, hi))))
                 key, doc, place, lo, hi = (np.concatenate(x) for x in zip(*found))
                 # Rows with a key already met here go to the first of them, not to the key's task.
                 _, first, which = np.unique(key, return_index=True, return_inverse=True)

@@ -151,6 +151,10 @@ def label(text: str, nodes: list[tuple[int, int, int]], shapes: np.ndarray, lift
     """Most likely label of each node by loopy message passing; found spans keep theirs."""
     own = np.array([shapes[_shape(text[a:b])] for _, a, b in nodes])
     fixed = np.array([kind for kind, _, _ in nodes])
+    # The patterns find all cards and IP addresses; a number too long or short for a phone is none either.
+    for i in np.flatnonzero(fixed == NONE):
+        digits = len(NOT_DIGIT.sub("", text[nodes[i][1] : nodes[i][2]]))
+        own[i, [1, 2] if 7 <= digits <= 15 else [1, 2, 3]] = -CERTAIN
     own[fixed < NONE] = -CERTAIN
     own[fixed < NONE, fixed[fixed < NONE]] = 0
     edges = np.array([*_edges(text, nodes)]).reshape(-1, 3)

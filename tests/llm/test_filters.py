@@ -94,3 +94,10 @@ def test_repeated_names_and_numbers_without_country_code(spark):
     docs = spark.createDataFrame([(text,)] + [(other.format(i % 1000),) for i in range(20_000)], "text string")
     clean = docs.limit(1).select("text").transform(lambda x: redact(x, train_field(docs))).first()[0]
     assert clean == "Write to [EMAIL] or [PHONE]. On the site [EMAIL] is [EMAIL], and ([PHONE] is her desk; part 7735550199."
+
+
+def test_order_numbers_beside_a_card_stay(spark):
+    # Made-up numbers; the second one fails the cards' checksum.
+    text = "card 4111 1111 1111 1111, order 9807915762804490, again 4111111111111111"
+    docs = spark.createDataFrame([(text,)] * 50, "text string")
+    assert redact(docs.limit(1), train_field(docs)).first()[0] == "card [CARD], order 9807915762804490, again [CARD]"
