@@ -7,15 +7,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import free_name, read_table, text_column, text_slices
+from sensorlake.llm.common import read_table, text_column, text_slices
 from sensorlake.llm.words import mixed, words
 
 # Share of an item's words that may be inserted, removed or replaced.
 MAX_EDITS = 0.2
-REPETITIONS = 16
+# Share of copies with the most edits allowed that the search is to find; copies without edits are always found.
+RECALL = 0.99
 SAMPLED = 3
 GRAM = 3
 ITEMS_PER_BLOCK = 50_000
@@ -46,6 +48,16 @@ def random_walks(windows: np.ndarray, seed: int, steps: int) -> np.ndarray:
     return found
 
 
+def repetitions(size: int) -> int:
+    """How often to sample windows of ``size`` words to reach the wanted recall.
+
+    Walks stay out of step longer the more edits a copy has.  One sampling
+    meets one in 2.4 + 0.08 * ``size`` copies that have the most edits
+    allowed, as measured on items of 5 to 200 words.
+    """
+    return int(np.ceil(np.log(1 - RECALL) / np.log(1 - 1 / (2.4 + 0.08 * size))))
+
+
 def window_keys(windows: np.ndarray, repetition: int) -> np.ndarray:
     """Hash of a few sampled places of the stretched rows; similar rows often agree."""
     # A walk moves on at every other step, so it seldom ends before these.
@@ -80,7 +92,7 @@ class Items:
                 rows.setdefault(int(b - a), []).append((i, hashes[a:b]))
         for size, found in rows.items():
             self.sizes[size] = np.array([x[0] for x in found]), np.array([x[1] for x in found])
-        keys = {size: [window_keys(w, r) for r in range(REPETITIONS)] for size, (_, w) in self.sizes.items()}
+        keys = {size: [window_keys(w, r) for r in range(repetitions(size))] for size, (_, w) in self.sizes.items()}
         self.order = {size: [np.argsort(x) for x in found] for size, found in keys.items()}
         self.keys = {size: [np.sort(x) for x in found] for size, found in keys.items()}
         self.grams = {n: np.zeros(1 << 22, bool) for n in {self.gram(size) for size in self.sizes}}
@@ -117,8 +129,8 @@ class Items:
             for at in range(0, len(starts), 20_000):
                 part = starts[at : at + 20_000]
                 windows = self._read(hashes, part[:, None] + np.arange(size), 0, bounds[row[part] + 1][:, None])
-                for r in range(REPETITIONS):
-                    keys, known = window_keys(windows, r), self.keys[size][r]
+                for r, known in enumerate(self.keys[size]):
+                    keys = window_keys(windows, r)
                     lo, hi = np.searchsorted(known, keys), np.searchsorted(known, keys, "right")
                     for i in np.flatnonzero(hi > lo):
                         for item in self.order[size][r][lo[i] : hi[i]]:
@@ -142,6 +154,16 @@ class Items:
         return np.where((places >= first) & (places < end), hashes[np.clip(places, 0, len(hashes) - 1)], np.uint64(0))
 
 
+def _known_items(benchmark: DataFrame) -> Iterator[Broadcast[Items]]:
+    """The benchmark in blocks of bounded size."""
+    spark = benchmark.sparkSession
+    rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
+    blocks = -(-rows.count() // ITEMS_PER_BLOCK)
+    for block in range(blocks):
+        found = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield spark.sparkContext.broadcast(Items([r[0] for r in found], [r[1] for r in found]))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id``, ``item_id``, ``start_word``, ``edits``.
 
@@ -149,20 +171,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     inserted, removed or replaced; case and punctuation do not count, and items
     under five words must stand unchanged.  Windows of an item's size are
     stretched by random walks that turn edits into replacements, and hashed at
-    a few random places, repeatedly; windows that agree with an item there are
-    compared with it exactly.  Windows that share too few word runs with the
-    benchmark to match are passed over before.  Each document and item give one
-    row, the closest match.  Null or empty texts match nothing.
+    a few random places, as often as the wanted recall needs at that size;
+    windows that agree with an item there are compared with it exactly.
+    Windows that share too few word runs with the benchmark to match are
+    passed over before.  Each document and item give one row, the closest
+    match.  Null or empty texts match nothing.
 
     The benchmark is read in blocks of fixed size, and all documents are
     scanned for each block.
     """
-    numbered = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
-    blocks = -(-numbered.count() // ITEMS_PER_BLOCK)
     found = docs.sparkSession.createDataFrame([], FOUND)
-    for block in range(blocks):
-        rows = numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        known = docs.sparkSession.sparkContext.broadcast(Items([r[0] for r in rows], [r[1] for r in rows]))
+    for known in _known_items(benchmark):
 
         def search(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             items = known.value
@@ -181,11 +200,24 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
+def _holds_none(text: Column | str, known: Broadcast[Items]) -> Column:
+    """Whether a text holds none of the items."""
+
+    def of(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        for at, part in text_slices(text_column(texts)):
+            hashes, _, _, bounds = words(part)
+            clean[[at + match[0] for match in known.value.find(hashes, bounds)]] = False
+        return pa.array(clean)
+
+    return F.arrow_udf(of, "boolean")(text)
+
+
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the documents that hold no benchmark item; rows without a ``doc_id`` are judged together."""
-    name = free_name(docs.columns, "leaked")
-    leaked = leaks(docs, benchmark).select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(leaked, docs.doc_id.eqNullSafe(leaked[name]), "left_anti")
+    """Keep the documents that hold no benchmark item, as ``leaks`` finds them; each row is judged by its own text."""
+    for known in _known_items(benchmark):
+        docs = docs.where(_holds_none(F.col("text").cast("string"), known))
+    return docs
 
 
 def leaked_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from sensorlake.llm.contamination import drop_leaks, leaks
+from sensorlake.llm.contamination import MAX_EDITS, drop_leaks, leaks
 from sensorlake.llm.licenses import common_licenses, license_matches
 from sensorlake.llm.personal import pattern_spans, personal_spans, redact, train as train_field
 from sensorlake.llm.toxicity import drop_toxic, score, train
@@ -28,6 +29,61 @@ def test_leaked_items(spark):
     assert leaks(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [15, 40, 60, 100])
+def test_recall_of_copies_with_the_most_edits(spark, size):
+    random, texts = np.random.default_rng(size), []
+    items = [prose(1000 * size + i, size) for i in range(200)]
+    for i, item in enumerate(items):
+        copy = list(item)
+        for _ in range(int(size * MAX_EDITS)):
+            at = int(random.integers(len(copy)))
+            copy[at : at + int(random.integers(2))] = ["new"] * int(random.integers(2))
+        texts.append(" ".join([*prose(i, 70), *copy, *prose(7000 + i, 70)]))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(4)
+    found = leaks(docs, spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"))
+    rows = found.collect()
+    assert all(r.doc_id == r.item_id for r in rows)
+    assert len(rows) >= 0.97 * len(items)
+
+
+def least_changes(item: list[str], text: list[str]) -> int:
+    """Fewest words to insert, remove or replace to turn the item into some part of the text."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item):
+        before, row = row, [i + 1]
+        for j, other in enumerate(text):
+            row.append(min(before[j] + (word != other), before[j + 1] + 1, row[j] + 1))
+    return min(row)
+
+
+def test_leaks_equal_brute_force(spark):
+    random = np.random.default_rng(4)
+    items = [prose(i, int(n)) for i, n in enumerate(random.integers(3, 25, 12))]
+    texts = []
+    for i in range(60):
+        text = prose(100 + i, int(random.integers(0, 40)))
+        for item in random.choice(12, 2):
+            copy = [x if random.random() > 0.15 else "new" for x in items[item]]
+            text += copy + prose(200 + i, int(random.integers(0, 9)))
+        texts.append(text)
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    expected = {}
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            if (changes := least_changes(item, text)) <= int(len(item) * MAX_EDITS):
+                expected[i, j] = changes
+    assert {(r.doc_id, r.item_id): r.edits for r in leaks(docs, benchmark).collect()} == expected
+    assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == {*range(60)} - {i for i, _ in expected}
+
+
+def test_rows_without_a_key_are_judged_by_their_own_text(spark):
+    item = " ".join(prose(1, 20))
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (1, item), (1, "clean too"), (2, None)], "doc_id long, text string")
+    kept = drop_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.text or "" for r in kept.collect()) == ["", "clean", "clean too"]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults mark the toxic texts.
     random = np.random.default_rng(9)
