@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import read_table, stored, text_column, text_slices
+from sensorlake.llm.common import free_name, read_table, stored, text_column, text_slices
 from sensorlake.llm.tokens import default_tokenizer, encoder
 
+# Rows may carry their token ids, so both numbers bound what one task ranks.
 ROWS_PER_BUCKET = 200_000
+TOKENS_PER_BUCKET = 16_000_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -87,18 +89,20 @@ def pack(pieces: DataFrame, capacity: int, key: tuple[str, ...] = ("doc_id", "st
     """Give each piece a ``sequence_id`` and its ``offset`` in that sequence.
 
     ``pieces`` has a ``length`` from 1 to ``capacity``, must be a stored table
-    and keeps its other columns.  The histogram of lengths goes to the driver,
-    ``capacity`` numbers at most; packing patterns made from it come back as a
-    table of rank ranges, and each piece finds its place by its rank among the
-    pieces of its length.  Pieces with equal keys take any order.  An empty
-    table stays empty.
+    and keeps its other columns; earlier columns of the two new names are
+    replaced.  The histogram of lengths goes to the driver, ``capacity`` numbers
+    at most; packing patterns made from it come back as a table of rank ranges,
+    and each piece finds its place by its rank among the pieces of its length.
+    Pieces with equal keys take any order.  An empty table stays empty.
     """
     spark = pieces.sparkSession
-    total = pieces.count()
-    buckets = -(-total // ROWS_PER_BUCKET) or 1
-    pieces = pieces.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
-    counts = stored(pieces.groupBy("length", "_bucket").count(), "piece_lengths")
-    histogram = {int(r[0]): int(r[1]) for r in counts.groupBy("length").agg(F.sum("count")).collect()}
+    pieces = pieces.drop("sequence_id", "offset")
+    bucket, rank, base, low, high, first_id = (free_name(pieces.columns, x) for x in ("bucket", "rank", "base", "low", "high", "first_id"))
+    total, tokens = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    buckets = max(1, -(-total // ROWS_PER_BUCKET), -(-tokens // TOKENS_PER_BUCKET))
+    pieces = pieces.withColumn(bucket, F.pmod(F.xxhash64(*key), F.lit(buckets)))
+    counts = stored(pieces.groupBy("length", bucket).agg(F.count("*").alias("pieces")), "piece_lengths")
+    histogram = {int(r[0]): int(r[1]) for r in counts.groupBy("length").agg(F.sum("pieces")).collect()}
     ranks, first, slots = defaultdict(int), 0, []
     for pattern, count in packing_patterns(histogram, capacity):
         offset = 0
@@ -107,18 +111,18 @@ def pack(pieces: DataFrame, capacity: int, key: tuple[str, ...] = ("doc_id", "st
             ranks[length] += count
             offset += length
         first += count
-    slots = spark.createDataFrame(slots, "length long, _from long, _to long, _first long, offset long")
-    before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.withColumn("_base", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
-    order = Window.partitionBy("length", "_bucket").orderBy(*key)
+    slots = spark.createDataFrame(slots, f"length long, {low} long, {high} long, {first_id} long, offset long")
+    before = Window.partitionBy("length").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    bases = counts.select("length", bucket, F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias(base))
+    order = Window.partitionBy("length", bucket).orderBy(*key)
     return (
-        pieces.withColumn("_rank", F.row_number().over(order) - 1)
-        .join(bases, ["length", "_bucket"])
-        .withColumn("_rank", F.col("_rank") + F.col("_base"))
+        pieces.withColumn(rank, F.row_number().over(order) - 1)
+        .join(bases, ["length", bucket])
+        .withColumn(rank, F.col(rank) + F.col(base))
         .join(F.broadcast(slots), "length")
-        .where("_rank >= _from AND _rank < _to")
-        .withColumn("sequence_id", F.col("_first") + F.col("_rank") - F.col("_from"))
-        .drop("_bucket", "_rank", "_base", "_from", "_to", "_first")
+        .where((F.col(rank) >= F.col(low)) & (F.col(rank) < F.col(high)))
+        .withColumn("sequence_id", F.col(first_id) + F.col(rank) - F.col(low))
+        .drop(bucket, rank, base, low, high, first_id)
     )
 
 

@@ -88,6 +88,18 @@ def test_packing_keeps_every_id_once(docs, tokenizer, expected, spark):
     assert max(used.values()) <= 64
 
 
+def test_packing_keeps_columns_of_any_name(spark):
+    rows = [(i % 7, i, 1 + i % 5, "a", "b", i) for i in range(100)] + [(None, 0, 8, None, None, None)]
+    path = new_run_dir(spark, "pieces")
+    spark.createDataFrame(rows, "doc_id long, start long, length long, offset string, rank string, _bucket long").write.parquet(path)
+    found = pack(spark.read.parquet(path), 8)
+    assert sorted(found.columns) == ["_bucket", "doc_id", "length", "offset", "rank", "sequence_id", "start"]
+    places = {(r.sequence_id, x) for r in found.collect() for x in range(r.offset, r.offset + r.length)}
+    assert len(places) == sum(r[2] for r in rows) and max(x for _, x in places) < 8
+    assert sorted(str(r._bucket) for r in found.collect()) == sorted(str(r[5]) for r in rows)
+    assert pack(spark.read.parquet(path).limit(0), 8).count() == 0
+
+
 def test_patterns_hold_the_histogram():
     random = np.random.default_rng(3)
     histogram = {int(x): int(n) for x, n in zip(random.choice(np.arange(1, 101), 60, False), random.integers(1, 500, 60))}
