@@ -37,11 +37,12 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.95, key: str = "vec
     its own, so the vector visits just those cells, and cells are joined apart
     from each other.  Vectors that are null, empty, zero or hold null or
     non-finite numbers link with nothing, nor do vectors of different lengths.
-    Keys must be unique.
+    A vector without a key links with nothing either, and is kept.  Other keys
+    must be unique.  An empty table gives an empty table.
     """
     spark, radius = vectors.sparkSession, float(np.sqrt(2 - 2 * min_cosine))
     rows = vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector"))
-    sound = F.coalesce(
+    sound = F.col("key").isNotNull() & F.coalesce(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0),
         F.lit(False),
     )
@@ -140,7 +141,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.95, key: str = "vec
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.coalesce("component_id", "key").alias("component_id"),
         )
-        .withColumn("kept", F.col(key) == F.col("component_id"))
+        .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))
     )
 
 
