@@ -365,11 +365,17 @@ def _regrouped(docs: DataFrame, met: DataFrame, matches: DataFrame) -> DataFrame
     near = (tried["lo"] < known["last"] + WIDTH) & (known["first"] < tried["hi"] + WIDTH)
     failed = tried.join(known, (tried["doc"] == known["doc"]) & (tried["other"] == known["other"]) & (tried["shift"] == known["shift"]) & near, "left_anti")
     rows = met.join(failed.select("key").distinct(), "key", "left_semi")
-    heads = rows.select(
-        "key", F.col("other").alias("doc_id"), F.col("other_place").alias("place"),
-        F.greatest(F.lit(0), F.col("other_place") - WIDTH + 1).alias("lo"), F.col("other_place").alias("hi"),
-    ).distinct()
-    own = rows.select("key", F.col("doc").alias("doc_id"), "place", "lo", "hi").join(heads.select("key", "doc_id", "place"), ["key", "doc_id", "place"], "left_anti")
+    # Both sides of a row in one pass; rows of a key stay where the join has put them.
+    sides = F.array(
+        F.struct(F.col("doc").alias("doc_id"), "place", "lo", "hi"),
+        F.struct(
+            F.col("other").alias("doc_id"), F.col("other_place").alias("place"),
+            F.greatest(F.lit(0), F.col("other_place") - WIDTH + 1).alias("lo"), F.col("other_place").alias("hi"),
+        ),
+    )
+    runs = rows.select("key", F.inline(sides)).groupBy("key", "doc_id", "place").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    runs = stored(runs, "passage_groups")
+    free_shuffles(docs.sparkSession)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def groups() -> Iterator[pa.Table]:
@@ -394,7 +400,7 @@ def _regrouped(docs: DataFrame, met: DataFrame, matches: DataFrame) -> DataFrame
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key[i], doc[i], place[i], lo[i], hi[i], doc[j], place[j])], ["key", "doc", "place", "lo", "hi", "other", "other_place"])
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = _with_parts(docs, heads.unionByName(own)).select("key", "doc_id", "place", "lo", "hi", "part")
+    cut = _with_parts(docs, runs).select("key", "doc_id", "place", "lo", "hi", "part")
     return cut.repartition(parts, "key").sortWithinPartitions("key", "doc_id", "place").mapInArrow(link, WINDOW)
 
 
