@@ -81,6 +81,18 @@ DEAD_LETTER_TABLE_SCHEMA = T.StructType(
     ]
 )
 
+# Payload fields beyond the reading schema, one row each.
+NEW_FIELDS_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("device_id", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("field", T.StringType()),
+        T.StructField("content", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+    ]
+)
+
 # Landed topic layout: one row per delivered message.
 MESSAGE_SCHEMA = T.StructType(
     [

@@ -22,6 +22,9 @@ _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 # Texts that stand for numbers JSON cannot write, so senders may quote them.
 _SPECIAL_NUMBERS = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
 
+# A JSON string in either kind of quotes, which the parser accepts alike.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"' r"|'(?:[^'\\]++|\\.)*+'"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -81,6 +84,40 @@ def event_date(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
+def payload_entries(raw_json: Column | str) -> Column:
+    """All top-level keys of a payload with their content as text, in payload order.
+
+    Strings are decoded and JSON null gives null; other content is written
+    anew, so ``1.50`` reads ``1.5`` (:func:`entry_texts` has it as sent).  A
+    repeated key appears once each time.
+    """
+    return F.map_entries(F.from_json(utf8_text(raw_json), "map<string,string>"))
+
+
+def entry_texts(raw_json: Column | str) -> Column:
+    """The JSON text of each top-level value of a payload, exactly as sent, in payload order.
+
+    For payloads that :func:`payload_entries` can read.  The text is cut at
+    brackets and commas outside strings, and the pieces of one value are
+    joined again by counting open brackets.
+    """
+    pieces = F.regexp_extract_all(_col(raw_json), F.lit(f"(?s)(?:[^\"',{{}}\\[\\]]++|{_JSON_STRING})++|[,{{}}\\[\\]]"), F.lit(0))
+
+    def add(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        ends = ((piece == ",") & (depth == 1)) | (piece.isin("}", "]") & (depth == 0))
+        opens = piece.isin("{", "[") & (depth == 1)
+        return F.struct(
+            depth.alias("depth"),
+            F.when(ends, F.array_append(state["done"], state["open"])).otherwise(state["done"]).alias("done"),
+            F.when(ends | opens, "").otherwise(F.concat(state["open"], piece)).alias("open"),
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("done"), F.lit("").alias("open"))
+    members = F.aggregate(pieces, start, add)["done"]
+    return F.transform(members, lambda m: F.btrim(F.regexp_replace(m, rf"(?s)^\s*+(?:{_JSON_STRING})\s*+:", ""), F.lit(" \t\r\n")))
+
+
 def wrapped_payload(raw_json: Column | str) -> Column:
     """The payload text inside ``[`` ... ``]``, parsed strictly as a variant.
 

@@ -25,11 +25,13 @@ from sensorlake.functions.checks import (
 )
 from sensorlake.functions.parsing import (
     decode_payload,
+    entry_texts,
     event_date,
     event_time,
     json_number,
     object_of_wrapped,
     parse_payload,
+    payload_entries,
     wrapped_payload,
 )
 
@@ -143,6 +145,32 @@ def readings_table(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return staged.select(*READINGS_COLUMNS, *keep)
 
 
+def new_fields_table(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per accepted row and payload key beyond the reading schema.
+
+    ``field`` is the key.  ``content`` is a string's text, null for JSON null
+    and else the JSON text as sent.  Of a repeated key the last one counts.
+    Works on parsed rows that still have their ``raw_json``.
+    """
+    def is_new(entry: Column) -> Column:
+        return ~entry["key"].isin(*PAYLOAD_KEYS)
+
+    found = pinned(df, __entries=payload_entries("raw_json")).where(F.exists("__entries", is_new))
+    # Only payloads with new fields are read a second time, for the text as sent.
+    staged = pinned(found, __texts=entry_texts("raw_json"))
+    entries, texts = F.col("__entries"), F.col("__texts")
+
+    def with_text(entry: Column, i: Column) -> Column:
+        text = F.get(texts, i)
+        content = F.when(entry["value"].isNull() | text.rlike("^[\"']"), entry["value"]).otherwise(text)
+        later = F.slice(entries, i + 2, F.size(entries))
+        last = ~F.exists(later, lambda other: other["key"] == entry["key"])
+        return F.struct(entry["key"].alias("field"), content.alias("content"), (is_new(entry) & last).alias("__kept"))
+
+    rows = staged.select(*keep, "device_id", "event_time", F.inline(F.transform(entries, with_text))).where("__kept")
+    return rows.drop("__kept").withColumn("event_date", event_date("event_time"))
+
+
 def dead_letter_table(df: DataFrame, rejected_at: Column | None = None) -> DataFrame:
     """Wrap rejected payloads with rejection time, date and the fixed reason.
 

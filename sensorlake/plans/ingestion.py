@@ -34,12 +34,13 @@ from sensorlake.session import configure, new_run_dir
 from sensorlake.sources.tables import (
     message_stream,
     read_dead_letters,
+    read_new_fields,
     read_readings,
     read_table,
     spread,
     table_path,
 )
-from sensorlake.streaming.ingest import IngestionPaths, await_all, run_to_end, start_ingestion
+from sensorlake.streaming.ingest import IngestionPaths, await_all, run_to_end, start_ingestion, start_new_fields
 from sensorlake.streaming.notices import read_notices, start_alert_notices
 from sensorlake.streaming.stateful import (
     read_latest_snapshot,
@@ -102,6 +103,19 @@ def stream_dead_letters(spark: SparkSession, base: str) -> DataFrame:
     return read_dead_letters(spark, paths.dead_letters)
 
 
+def capture_new_fields(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
+    """Ingest the topic and keep the fields senders add to the schema in a table beside the readings.
+
+    That table has its own checkpoint and carries ``msg_id``, so what the
+    readings drop can be found again until the schema has it.
+    """
+    paths = _stream_run(spark, base, "capture_new_fields", files_per_batch=files_per_batch)
+    root = paths.readings.rsplit("/", 1)[0]
+    stream = message_stream(spark, _topic_path(base), files_per_batch)
+    await_all([start_new_fields(stream, f"{root}/new_fields", f"{root}/_checkpoints/new_fields", run_to_end())])
+    return read_new_fields(spark, f"{root}/new_fields").drop("event_date")
+
+
 def strict_ingest_record_rules(spark: SparkSession, base: str) -> DataFrame:
     """Streaming ingestion that stores only messages passing every record rule."""
     paths = _stream_run(spark, base, "strict_ingest_record_rules", rule="record_rules")

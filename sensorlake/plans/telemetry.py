@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.contract import READINGS_COLUMNS, VALUE_RANGES
+from sensorlake.functions.checks import unit_for
 from sensorlake.operators.messages import accepted_readings
 from sensorlake.operators.quantiles import nearest_rank
 from sensorlake.operators.sequences import (
@@ -32,6 +33,8 @@ from sensorlake.sources.tables import spread
 # Rows per time bucket of a device in ordered per-device windows.
 ORDER_BUCKET_ROWS = 200_000
 
+_DAY_MICROS = 86_400_000_000
+
 
 def readings(
     spark: SparkSession,
@@ -278,6 +281,40 @@ def resample_readings(
     )
 
 
+def time_out_of_range(
+    spark: SparkSession,
+    base: str,
+    reach: dt.timedelta = dt.timedelta(hours=1),
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """Per device, kind and UTC day: seconds with a known value, and those outside the normal range.
+
+    A value holds until the next reading, ``reach`` at most; after that
+    nothing is known.  Only finite values in the kind's own unit count.  Where
+    several readings share a time, one outside the range decides.
+    """
+    t, v = F.col("device_type"), finite("value")
+    usable = readings(spark, base, keep=(), stored=stored).where(v.isNotNull() & (F.col("unit") == unit_for("device_type")))
+    outside = (v < _band(t, 0)) | (v > _band(t, 1))
+    keys = ["device_id", "device_type"]
+    instants = cut_lineage(usable.groupBy(*keys, "event_time").agg(F.bool_or(outside).alias("outside")))
+    bucketed = with_key_time_bucket(instants, keys, "event_time", "bucket", ORDER_BUCKET_ROWS)
+    # Walking back in time, the previous row is the next reading.
+    start = F.unix_micros("event_time")
+    backwards = with_previous(bucketed.withColumn("back", -start), keys, ["back"], ["event_time"], -F.col("bucket"), "next_")
+    held = backwards.withColumn(
+        "end", F.least(F.unix_micros("next_event_time"), start + F.lit(reach // dt.timedelta(microseconds=1)))
+    )
+    last_day = F.to_date(F.timestamp_micros(F.col("end") - 1))
+    daily = held.select("*", F.explode(F.sequence(F.to_date("event_time"), last_day, F.expr("interval 1 day"))).alias("day"))
+    midnight = F.unix_date("day").cast("long") * F.lit(_DAY_MICROS)
+    seconds = F.least("end", midnight + F.lit(_DAY_MICROS)) - F.greatest(start, midnight)
+    return daily.groupBy(*keys, "day").agg(
+        (F.sum(seconds) / F.lit(1_000_000.0)).alias("known_seconds"),
+        (F.sum(F.when(F.col("outside"), seconds).otherwise(0)) / F.lit(1_000_000.0)).alias("outside_seconds"),
+    )
+
+
 def late_arrivals(spark: SparkSession, base: str, threshold_seconds: float = 3600.0) -> DataFrame:
     """Accepted readings that reached the topic more than the threshold after being taken."""
     rows = readings(spark, base, keep=("msg_id", "kafka_ts")).select(

@@ -15,6 +15,7 @@ from sensorlake.contract import (
     DEAD_LETTER_COLUMNS,
     DEAD_LETTER_TABLE_SCHEMA,
     MESSAGE_SCHEMA,
+    NEW_FIELDS_TABLE_SCHEMA,
     READINGS_COLUMNS,
     READINGS_TABLE_SCHEMA,
 )
@@ -144,6 +145,11 @@ def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DEAD_LETTER_TABLE_SCHEMA).parquet(path).select(*DEAD_LETTER_COLUMNS)
 
 
+def read_new_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The table of payload fields beyond the reading schema, from its committed files."""
+    return spark.read.schema(NEW_FIELDS_TABLE_SCHEMA).parquet(path)
+
+
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish a ``value`` column to a Kafka topic, unkeyed (batch write)."""
     (

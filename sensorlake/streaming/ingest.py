@@ -18,6 +18,7 @@ from sensorlake.contract import DEAD_LETTER_PARTITIONS, READINGS_PARTITIONS
 from sensorlake.operators.messages import (
     accepted_rows,
     dead_letter_table,
+    new_fields_table,
     parse_messages,
     readings_table,
     rejected_rows,
@@ -165,6 +166,17 @@ def start_ingestion(
     return good, bad
 
 
+def start_new_fields(
+    messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+) -> StreamingQuery:
+    """Start a query that stores the payload fields beyond the reading schema, by day."""
+    claim_checkpoint(messages.sparkSession, checkpoint, path)
+    accepted = accepted_rows(parse_messages(messages.select("msg_id", "value")))
+    return write_partitioned_stream(
+        new_fields_table(accepted, ["msg_id"]), path, checkpoint, ["event_date"], trigger or processing_time(), name
+    )
+
+
 def await_all(queries: tuple[StreamingQuery, ...] | list[StreamingQuery]) -> None:
     """Wait until every query has ended; if one fails, stop the rest and raise.
 
