@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorlake.plans import catalogue, messages, reports, telemetry
 
@@ -64,3 +65,34 @@ def test_routing_adds_no_shuffle(spark, small):
         plan = _plan(df)
         assert "Exchange" not in plan
         assert plan.count("from_json") == 1
+
+
+@pytest.fixture(scope="module")
+def many_messages(spark, tmp_path_factory) -> str:
+    """A topic of 20,000 short messages, made up for these tests."""
+    base = str(tmp_path_factory.mktemp("many"))
+    at = F.timestamp_seconds(F.lit(1_775_000_000) + F.col("id"))
+    payload = F.to_json(F.struct(
+        F.format_string("device-%d", F.col("id") % 50).alias("device_id"),
+        F.lit("humidity").alias("device_type"),
+        F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("timestamp"),
+        (F.col("id") % 97).cast("double").alias("value"),
+        F.lit("%").alias("unit"),
+        F.lit("OK").alias("status"),
+    ))
+    rows = spark.range(20_000).select(F.col("id").alias("msg_id"), at.alias("kafka_ts"), payload.cast("binary").alias("value"))
+    rows.write.parquet(f"{base}/sensor_messages.parquet")
+    return base
+
+
+@pytest.mark.parametrize("job", [telemetry.device_clock_drift])
+def test_stored_rows_are_not_broadcast_beyond_the_threshold(spark, many_messages, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        plan = _plan(job(spark, many_messages))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan
+    for join in plan.split("BroadcastHashJoin")[1:]:
+        assert "BuildLeft" not in join.splitlines()[0]
