@@ -85,7 +85,7 @@ def many_messages(spark, tmp_path_factory) -> str:
     return base
 
 
-@pytest.mark.parametrize("job", [telemetry.device_clock_drift, telemetry.ingest_lag_by_hour])
+@pytest.mark.parametrize("job", [telemetry.device_clock_drift, telemetry.ingest_lag_by_hour, telemetry.reading_zscore_anomalies])
 def test_stored_rows_are_not_broadcast_beyond_the_threshold(spark, many_messages, job):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
