@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.operators.sequences import latest_per_slot
 from sensorlake.plans import catalogue, messages, reports, telemetry
 
 
@@ -96,3 +99,9 @@ def test_stored_rows_are_not_broadcast_beyond_the_threshold(spark, many_messages
     assert "SortMergeJoin" in plan
     for join in plan.split("BroadcastHashJoin")[1:]:
         assert "BuildLeft" not in join.splitlines()[0]
+
+
+def test_rows_are_copied_to_slots_after_the_last_shuffle(spark):
+    rows = spark.range(10).select((F.col("id") % 2).alias("k"), F.timestamp_seconds(F.col("id") * 700).alias("ts"), "id")
+    plan = _plan(latest_per_slot(rows, ["k"], "ts", ["id"], ["id"], dt.timedelta(minutes=15), dt.timedelta(hours=1)))
+    assert plan.index("Generate explode") < plan.index("Exchange")
